@@ -16,3 +16,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_python_by_value() -> None:
+    """Send this package's executor-side functions with the job.
+
+    The few pandas steps that run on executors are pickled by value, so the
+    package does not have to be installed on every node.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_python_by_value()
