@@ -95,7 +95,7 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
     'duplicate_email' when the address is held by a stored record or by an
     earlier accepted create of the same entity.  Accepted customers and
     sellers get the next serial ids in request order; products get a new
-    UUID.  Columns: seq, entity, accepted, reason, new_id, new_product_id,
+    UUID; ``created_at`` is the request time.  Columns: seq, entity, accepted, reason, new_id, new_product_id,
     created_at, plus the typed body fields for appending.
     """
     v = J.parse(F.col("body"))
@@ -145,7 +145,7 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
         "seq", "entity", "accepted", "reason", "new_id",
         F.when(accepted & (F.col("entity") == "product"),
                ids.uuid_from(run_id, F.lit("product"), F.col("seq"))).alias("new_product_id"),
-        F.when(accepted, F.col("requested_at")).alias("created_at"),
+        F.col("requested_at").alias("created_at"),
         "first_name", "last_name", "email", "phone", "name", "address", "description",
         "category", "price", "stock", "image", "body_seller_id")
 

@@ -183,3 +183,119 @@ def seed_customers(root):
         emails.add(email)
         out.append((cid, m.group(2), m.group(3), email))
     return out
+
+
+FIELDS = {
+    "purchases": [("product_id", "string", True), ("customer_id", "integer", True),
+                  ("seller_id", "integer", True), ("quantity", "integer", True),
+                  ("price_at_time", "number", False), ("purchased_at", "timestamp", False)],
+    "customers": [("first_name", "string", True), ("last_name", "string", True),
+                  ("email", "string", True), ("phone", "string", False)],
+    "products": [("name", "string", True), ("description", "string", True),
+                 ("category", "string", True), ("price", "number", True),
+                 ("stock", "integer", True), ("image", "string", False)],
+}
+
+
+def _iso_ok(text):
+    import datetime as dt
+    try:
+        dt.datetime.fromisoformat(text)
+        return True
+    except ValueError:
+        return False
+
+
+def _type_ok(kind, x):
+    if kind == "integer":
+        return _is_int(x)
+    if kind == "number":
+        return _is_num(x)
+    if kind == "timestamp":
+        return isinstance(x, str) and _iso_ok(x)
+    return isinstance(x, str)
+
+
+def record_errors(rec, entity):
+    rec = rec if isinstance(rec, dict) else {}
+    specs = FIELDS[entity]
+    errs = [f"missing:{n}" for n, _, req in specs if req and rec.get(n) is None]
+    ok = {}
+    for n, kind, _ in specs:
+        present = rec.get(n) is not None
+        ok[n] = present and _type_ok(kind, rec[n])
+        if present and not ok[n]:
+            errs.append(f"type:{n}")
+    if ok.get("quantity") and rec["quantity"] <= 0:
+        errs.append("quantity_not_positive")
+    if entity == "products":
+        if ok["price"] and rec["price"] <= 0:
+            errs.append("price_not_positive")
+        if ok["stock"] and rec["stock"] < 0:
+            errs.append("stock_negative")
+    if ok.get("email") and not EMAIL.match(rec["email"]):
+        errs.append("email_format")
+    if entity == "customers":
+        for n, limit in LENGTHS.items():
+            if ok[n] and len(rec[n]) > limit:
+                errs.append(f"length:{n}")
+    return errs
+
+
+def validate_records(root):
+    con = duck(root)
+    out = {}
+    for rid, entity, body in con.execute(
+            "SELECT request_id, entity, body FROM bulk_requests").fetchall():
+        v = _obj(body)
+        arr = v.get(entity) if v is not None else None
+        if not isinstance(arr, list):
+            out[(rid, None)] = ["malformed_body"]
+            continue
+        for i, rec in enumerate(arr):
+            out[(rid, i)] = record_errors(rec, entity)
+    return out
+
+
+def admit_customers(root):
+    con = duck(root)
+    stored = {r["email"] for r in current_customers(con).values()}
+    out = {}
+    for rid, body in con.execute("""SELECT request_id, body FROM bulk_requests
+                                    WHERE entity = 'customers' ORDER BY request_id""").fetchall():
+        v = _obj(body)
+        arr = v.get("customers") if v is not None else None
+        if not isinstance(arr, list) or any(record_errors(r, "customers") for r in arr):
+            continue
+        for i, rec in enumerate(arr):
+            e = rec["email"]
+            if e in stored:
+                out[(rid, i)] = (False, f"Email already exists: {e}")
+            else:
+                stored.add(e)
+                out[(rid, i)] = (True, None)
+    return out
+
+
+def decode_messages(root):
+    con = duck(root)
+    out = {}
+    for off, value in con.execute("SELECT msg_offset, value FROM purchase_messages").fetchall():
+        try:
+            v = json.loads(bytes(value).decode("utf-8"))
+        except Exception:
+            v = None
+        if not isinstance(v, dict):
+            out[off] = ("malformed",) + (None,) * 5
+        elif v.get("deleted") is True:
+            out[off] = ("delete",) + (None,) * 5
+        else:
+            pid = v.get("product_id")
+            pid = pid if isinstance(pid, str) else (str(pid) if _is_int(pid) else None)
+            out[off] = ("purchase",
+                        v.get("customer_id") if _is_int(v.get("customer_id")) else None,
+                        pid,
+                        v.get("seller_id") if _is_int(v.get("seller_id")) else None,
+                        v.get("quantity") if _is_int(v.get("quantity")) else None,
+                        float(v["price_at_time"]) if _is_num(v.get("price_at_time")) else None)
+    return out
