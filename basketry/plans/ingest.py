@@ -40,7 +40,7 @@ def land_bulk_records(spark: SparkSession, root: str, out: str | None = None) ->
     rows, quarantined = bulk.land_bulk_records(_tables(spark, root).bulk_requests)
     rows.write.mode("append").parquet(f"{out}/raw/purchases")
     quarantined.write.mode("append").parquet(f"{out}/quarantine/purchases")
-    return spark.read.parquet(f"{out}/raw/purchases")
+    return spark.read.schema(rows.schema).parquet(f"{out}/raw/purchases")
 
 
 def _current_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry import schemas
 from basketry.functions.timeparts import iso_text
@@ -93,7 +94,10 @@ def land_products(spark: SparkSession, root: str, lake: str | None = None,
     rows = conformed.select("request_id", *PRODUCT_LAND_COLUMNS[:-1],
                             F.date_trunc("minute", "received_at").alias("loaded_at"))
     land_product_rows(rows, f"{lake}/raw/products")
-    return spark.read.parquet(f"{lake}/raw/products").select(*PRODUCT_LAND_COLUMNS)
+    landed = T.StructType([f for f in schemas.PRODUCT_SNAPSHOTS.fields
+                           if f.name in PRODUCT_LAND_COLUMNS])
+    return spark.read.schema(landed).parquet(f"{lake}/raw/products").select(
+        *PRODUCT_LAND_COLUMNS)
 
 
 def overwrite_mart(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
