@@ -24,9 +24,19 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the variant is a JSON object (builds its full schema: use on small values)."""
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
+def is_object_text(text: Column, v: Column) -> Column:
+    """True when ``text`` parsed (``v`` not null) and is a JSON object.
+
+    Valid JSON is an object exactly when its first non-blank character is
+    '{'; an anchored pattern checks that without walking the whole value.
+    """
+    return F.coalesce(v.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+
+
 def field(v: Column, name: str) -> Column:
     """The raw variant of ``name``; SQL null when the key is absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -97,6 +107,5 @@ def get_text_any(v: Column, name: str) -> Column:
 
 
 def get_array(v: Column, name: str) -> Column:
-    """ARRAY<VARIANT> of a field, null when it is not a JSON array."""
-    return F.when(field_type(v, name).startswith("ARRAY"),
-                  F.try_variant_get(v, f"$.{name}", "array<variant>"))
+    """ARRAY<VARIANT> of a field, null when it is absent or not a JSON array."""
+    return F.try_variant_get(v, f"$.{name}", "array<variant>")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from basketry.functions import ids
 from basketry.functions import jsonfields as J
 from basketry.functions.rules import record_errors
+from basketry.sources.messages import keep_rows
+from basketry.sources.spread import spread_for_cpu
 
 BULK_ENTITIES = ("purchases", "customers", "products")
 
@@ -27,7 +29,7 @@ def _with_errors(entity: str):
 def _checked_records(bulk: DataFrame) -> DataFrame:
     """Requests with ``_recs`` = array of (record, errors) and ``body_ok``/``accepted`` flags."""
     v = J.parse(F.col("body"))
-    parsed = bulk.select("*", v.alias("_v"))
+    parsed = spread_for_cpu(bulk).select("*", v.alias("_v"))
     cases = None
     for entity in BULK_ENTITIES:
         arr = J.get_array(F.col("_v"), entity)
@@ -35,32 +37,33 @@ def _checked_records(bulk: DataFrame) -> DataFrame:
         cases = (F.when(F.col("entity") == entity, recs) if cases is None
                  else cases.when(F.col("entity") == entity, recs))
     with_recs = parsed.select("*", cases.alias("_recs"))
-    body_ok = J.is_object(F.col("_v")) & F.col("_recs").isNotNull()
+    body_ok = J.is_object_text(F.col("body"), F.col("_v")) & F.col("_recs").isNotNull()
     accepted = body_ok & F.forall("_recs", lambda x: F.size(x["errors"]) == 0)
     return with_recs.select("*", body_ok.alias("body_ok"), accepted.alias("accepted"))
 
 
 def validate_records(bulk: DataFrame) -> DataFrame:
-    """Every record of every request with its rule codes; a bad body gives one row."""
+    """Every record of every request with its rule codes; a bad body gives one row.
+
+    Both cases come out of one generator, so each body is parsed once.
+    """
     checked = _checked_records(bulk)
-    good = (checked.where("body_ok")
-                   .select("request_id", "entity", F.posexplode("_recs").alias("position", "r"))
-                   .select("request_id", F.col("position").cast("int").alias("position"),
-                           "entity", F.col("r.errors").alias("errors")))
-    bad = (checked.where(~F.col("body_ok"))
-                  .select("request_id", F.lit(None).cast("int").alias("position"), "entity",
-                          F.array(F.lit("malformed_body")).alias("errors")))
-    return (good.unionByName(bad)
-                .select("request_id", "position", "entity",
-                        (F.size("errors") == 0).alias("valid"), "errors"))
+    per_record = F.transform("_recs", lambda x, i: F.struct(
+        i.cast("int").alias("position"), x["errors"].alias("errors")))
+    malformed = F.array(F.struct(F.lit(None).cast("int").alias("position"),
+                                 F.array(F.lit("malformed_body")).alias("errors")))
+    rows = F.when(F.col("body_ok"), per_record).otherwise(malformed)
+    return (checked.select("request_id", "entity", F.inline(rows))
+                   .select("request_id", "position", "entity",
+                           (F.size("errors") == 0).alias("valid"), "errors"))
 
 
 def accepted_records(bulk: DataFrame, entity: str) -> DataFrame:
     """(request_id, received_at, position, rec) for requests the service takes whole."""
     checked = _checked_records(bulk.where(F.col("entity") == entity))
-    return (checked.where("accepted")
-                   .select("request_id", "received_at",
-                           F.posexplode("_recs").alias("position", "r"))
+    return (checked.select("request_id", "received_at",
+                           F.posexplode(F.when(F.col("accepted"), F.col("_recs")))
+                            .alias("position", "r"))
                    .select("request_id", "received_at",
                            F.col("position").cast("int").alias("position"),
                            F.col("r.rec").alias("rec")))
@@ -69,11 +72,12 @@ def accepted_records(bulk: DataFrame, entity: str) -> DataFrame:
 def refused_requests(bulk: DataFrame, entity: str) -> DataFrame:
     """Requests refused whole, with the number of records that broke a rule."""
     checked = _checked_records(bulk.where(F.col("entity") == entity))
-    return (checked.where(~F.col("accepted"))
-                   .select("request_id", "received_at", "body_ok",
-                           F.when(F.col("body_ok"),
-                                  F.size(F.filter("_recs", lambda x: F.size(x["errors"]) > 0)))
-                            .alias("invalid_records")))
+    summary = checked.select(
+        "request_id", "received_at", "body_ok", "accepted",
+        F.when(F.col("body_ok"), F.size(F.filter("_recs", lambda x: F.size(x["errors"]) > 0)))
+         .alias("invalid_records"))
+    return keep_rows(summary, ~F.col("accepted"),
+                     ["request_id", "received_at", "body_ok", "invalid_records"])
 
 
 def default_bulk_purchases(bulk: DataFrame) -> DataFrame:
@@ -112,14 +116,14 @@ def land_bulk_records(bulk: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed purchase rows, quarantined requests) with no validation or defaults."""
     purchases = bulk.where(F.col("entity") == "purchases")
     v = J.parse(F.col("body"))
-    parsed = purchases.select("request_id", "received_at", "body",
-                              J.get_array(v, "purchases").alias("_arr"),
-                              J.is_object(v).alias("_obj"))
-    ok = parsed.where(F.col("_obj") & F.col("_arr").isNotNull())
-    quarantined = parsed.where(~(F.col("_obj") & F.col("_arr").isNotNull())).select(
-        "request_id", "received_at", "body")
+    parsed = purchases.select("request_id", "received_at", "body", v.alias("_v")).select(
+        "request_id", "received_at", "body", J.get_array(F.col("_v"), "purchases").alias("_arr"),
+        J.is_object_text(F.col("body"), F.col("_v")).alias("_obj"))
+    ok = F.col("_obj") & F.col("_arr").isNotNull()
+    quarantined = keep_rows(parsed, ~ok, ["request_id", "received_at", "body"])
     r = F.col("rec")
-    rows = (ok.select("request_id", "received_at", F.posexplode("_arr").alias("position", "rec"))
+    rows = (parsed.select("request_id", "received_at",
+                          F.posexplode(F.when(ok, F.col("_arr"))).alias("position", "rec"))
               .select("request_id", F.col("position").cast("int").alias("position"),
                       J.get_string(r, "product_id").alias("product_id"),
                       J.get_long(r, "customer_id").alias("customer_id"),

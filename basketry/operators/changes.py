@@ -33,9 +33,10 @@ def parsed_requests(requests: DataFrame, entity: str, action: str) -> DataFrame:
     """Requests of one kind with the body parsed once (``_v``) and ``body_ok``."""
     v = J.parse(F.col("body"))
     return (requests.where((F.col("entity") == entity) & (F.col("action") == action))
-                    .select("seq", "entity", "action", "target_id", "requested_at",
+                    .select("seq", "entity", "action", "target_id", "requested_at", "body",
                             v.alias("_v"))
-                    .withColumn("body_ok", J.is_object(F.col("_v"))))
+                    .withColumn("body_ok", J.is_object_text(F.col("body"), F.col("_v")))
+                    .drop("body"))
 
 
 def _reason(*cases: tuple[Column, str]) -> Column:
@@ -101,13 +102,13 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
     v = J.parse(F.col("body"))
     creates = (requests.where((F.col("action") == "create")
                               & F.col("entity").isin("customer", "seller", "product"))
-                       .select("seq", "entity", "requested_at", v.alias("_v")))
+                       .select("seq", "entity", "requested_at", "body", v.alias("_v")))
     errors = (F.when(F.col("entity") == "customer", record_errors(F.col("_v"), "customers"))
                .when(F.col("entity") == "seller", record_errors(F.col("_v"), "sellers"))
                .otherwise(record_errors(F.col("_v"), "products")))
     typed = creates.select(
         "seq", "entity", "requested_at",
-        (J.is_object(F.col("_v")) & (F.size(errors) == 0)).alias("valid"),
+        (J.is_object_text(F.col("body"), F.col("_v")) & (F.size(errors) == 0)).alias("valid"),
         *[J.get_string(F.col("_v"), f).alias(f) for f in
           ("first_name", "last_name", "email", "phone", "name", "address", "description",
            "category", "image")],

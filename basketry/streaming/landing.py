@@ -22,7 +22,7 @@ LANDED_COLUMNS = ["customer_id", "product_id", "seller_id", "quantity", "price_a
 
 
 def landed_rows(stream: DataFrame) -> DataFrame:
-    decoded = msg.decode_purchases(stream).where(F.col("kind") == "purchase")
+    decoded = msg.only_kind(msg.decode_purchases(stream), "purchase", LANDED_COLUMNS)
     return decoded.select(*LANDED_COLUMNS,
                           utc_date(F.col("purchased_at")).alias("purchase_date"))
 
@@ -37,9 +37,7 @@ def drain_topic(spark: SparkSession, stream: DataFrame, raw: str, rejects: str,
                  .option("checkpointLocation", f"{checkpoint}/purchases")
                  .trigger(availableNow=True)
                  .start(raw))
-    bad = (msg.decode_purchases(stream, keep=["msg_partition", "msg_ts", "value"])
-           .where(F.col("kind") != "purchase")
-           .select("msg_offset", "msg_partition", "msg_ts", "kind", "value")
+    bad = (msg.rejected_messages(stream)
            .writeStream.format("parquet")
            .option("checkpointLocation", f"{checkpoint}/rejects")
            .trigger(availableNow=True)

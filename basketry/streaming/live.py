@@ -117,9 +117,7 @@ def start(spark: SparkSession, stream: DataFrame, products: DataFrame, store: st
                  .trigger(**trig)
                  .queryName(f"live_windows_{abs(hash(store)) % 10**8}")
                  .start())
-    rejects_q = (msg.decode_purchases(stream, keep=["msg_partition", "msg_ts", "value"])
-                 .where(F.col("kind") != "purchase")
-                 .select("msg_offset", "msg_partition", "msg_ts", "kind", "value")
+    rejects_q = (msg.rejected_messages(stream)
                  .writeStream.format("parquet")
                  .option("checkpointLocation", f"{checkpoint}/rejects")
                  .trigger(**trig)
