@@ -131,15 +131,18 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
     judged.write.mode("overwrite").parquet(f"{scratch}/judged")
     judged = judged.sparkSession.read.parquet(f"{scratch}/judged")
 
-    def serials(entity: str, table: DataFrame, key: str) -> DataFrame:
-        acc = judged.where(F.col("accepted") & (F.col("entity") == entity)).select("seq")
-        numbered = numbering.with_serial(acc, ["seq"], "_rank", f"{scratch}/serial-{entity}")
-        top = table.agg(F.coalesce(F.max(key), F.lit(0)).alias("_top"))
-        return numbered.crossJoin(F.broadcast(top)).select(
-            "seq", (F.col("_top") + F.col("_rank")).alias("new_id"))
-
-    new_ids = serials("customer", customers, "customer_id").unionByName(
-        serials("seller", sellers, "seller_id"))
+    # One numbering pass over accepted customer and seller creates, ordered by
+    # (entity, seq); each entity's numbers then restart after its greatest id.
+    acc = judged.where(F.col("accepted") & (F.col("entity") != "product")).select("seq", "entity")
+    numbered = numbering.with_serial(acc, ["entity", "seq"], "_g", f"{scratch}/serial")
+    firsts = numbered.groupBy("entity").agg(F.min("_g").alias("_first_g"))
+    tops = (customers.agg(F.max("customer_id").alias("_top")).select(
+                F.lit("customer").alias("entity"), "_top")
+            .unionByName(sellers.agg(F.max("seller_id").alias("_top")).select(
+                F.lit("seller").alias("entity"), "_top")))
+    new_ids = (numbered.join(F.broadcast(firsts), "entity").join(F.broadcast(tops), "entity")
+               .select("seq", (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_g")
+                               - F.col("_first_g") + 1).alias("new_id")))
     out = judged.join(new_ids, "seq", "left")
     accepted = F.col("accepted")
     return out.select(

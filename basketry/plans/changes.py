@@ -91,30 +91,45 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return changes.stock_ledger(_creates(s), s.requests, s.purchases, s.products)
 
 
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a stage once and read it back, so later stages reuse it instead of its plan."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
                        run_id: str | None = None) -> dict[str, DataFrame]:
     """Apply the whole request log and write new tables, outcomes and events under ``out``.
 
     Each request kind is judged by its own rules against the stored tables
     (creates, patches, replacements, deletes, purchase creation and
-    cancellation); the outcome table lists every request once.
+    cancellation); the outcome table lists every request once.  Every stage
+    is written to ``out/_work`` once and read back by the stages after it.
     """
     s = _State(spark, root)
     out = out or new_run_dir(spark, "request_log")
+    work = f"{out}/_work"
     run_id = run_id or ids.new_run_id()
-    inserted = changes.insert_records(s.requests, s.customers, s.sellers, run_id,
-                                      f"{out}/_work/insert")
-    inserted.write.mode("overwrite").parquet(f"{out}/_work/inserted")
-    inserted = spark.read.parquet(f"{out}/_work/inserted")
-    customers, cust_outcome = changes.patch_customers(s.requests, s.customers,
-                                                      f"{out}/_work/patch_customers")
-    sellers, sell_outcome = changes.patch_sellers(s.requests, s.sellers,
-                                                  f"{out}/_work/patch_sellers")
-    products, repl_outcome = changes.replace_products(s.requests, s.products)
-    deleted = changes.delete_records(s.requests, customers, sellers, products, s.purchases)
-    creates = _creates(s)
-    created = changes.create_purchases(creates, s.products, run_id)
-    cancelled = changes.cancel_purchases(s.requests, deleted["purchases"], s.products)
+    requests = _stored(spark, s.requests, f"{work}/requests")
+    inserted = _stored(spark, changes.insert_records(requests, s.customers, s.sellers, run_id,
+                                                     f"{work}/insert"), f"{work}/inserted")
+    customers, cust_outcome = changes.patch_customers(requests, s.customers,
+                                                      f"{work}/patch_customers")
+    customers = _stored(spark, customers, f"{work}/customers")
+    cust_outcome = _stored(spark, cust_outcome, f"{work}/customer_patches")
+    sellers, sell_outcome = changes.patch_sellers(requests, s.sellers, f"{work}/patch_sellers")
+    sellers = _stored(spark, sellers, f"{work}/sellers")
+    sell_outcome = _stored(spark, sell_outcome, f"{work}/seller_patches")
+    products, repl_outcome = changes.replace_products(requests, s.products)
+    products = _stored(spark, products, f"{work}/products")
+    repl_outcome = _stored(spark, repl_outcome, f"{work}/replacements")
+    deleted = changes.delete_records(requests, customers, sellers, products, s.purchases)
+    del_outcome = _stored(spark, deleted["outcome"], f"{work}/deletes")
+    created = _stored(spark, changes.create_purchases(_creates_of(requests, s.products),
+                                                      s.products, run_id), f"{work}/created")
+    remaining = _stored(spark, deleted["purchases"], f"{work}/purchases_after_deletes")
+    cancelled = changes.cancel_purchases(requests, remaining, s.products)
+    cancel_outcome = _stored(spark, cancelled["outcome"], f"{work}/cancels")
 
     new_customers = inserted.where("accepted AND entity = 'customer'").select(
         F.col("new_id").alias("customer_id"), "first_name", "last_name", "email", "phone",
@@ -142,31 +157,31 @@ def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
                .unionByName(cust_outcome.select("seq", "accepted", "reason"))
                .unionByName(sell_outcome.select("seq", "accepted", "reason"))
                .unionByName(repl_outcome.select("seq", "accepted", "reason"))
-               .unionByName(deleted["outcome"].select("seq", "accepted", "reason"))
+               .unionByName(del_outcome.select("seq", "accepted", "reason"))
                .unionByName(created.select("seq", (F.col("status") == "accepted")
                                            .alias("accepted"),
                                            F.when(F.col("status") != "accepted",
                                                   F.col("status")).alias("reason")))
-               .unionByName(cancelled["outcome"].select("seq", "accepted", "reason")))
-    outcome = (s.requests.select("seq", "entity", "action", "target_id")
+               .unionByName(cancel_outcome.select("seq", "accepted", "reason")))
+    outcome = (requests.select("seq", "entity", "action", "target_id")
                .join(outcome, "seq", "left")
                .select("seq", "entity", "action", "target_id",
                        F.coalesce("accepted", F.lit(False)).alias("accepted"),
                        F.when(F.col("accepted").isNull(), F.lit("unsupported"))
                         .otherwise(F.col("reason")).alias("reason")))
-    evts = events.change_events(s.requests, inserted, cust_outcome, sell_outcome, repl_outcome,
-                                deleted["outcome"], created, cancelled["outcome"])
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    outcome.write.mode("overwrite").parquet(f"{out}/outcome")
-    outcome.where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
-    evts.write.mode("overwrite").parquet(f"{out}/events")
-    result = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
-    result["outcome"] = spark.read.parquet(f"{out}/outcome")
-    result["events"] = spark.read.parquet(f"{out}/events")
+    evts = events.change_events(requests, inserted, cust_outcome, sell_outcome, repl_outcome,
+                                del_outcome, created, cancel_outcome)
+    result = {name: _stored(spark, df, f"{out}/{name}") for name, df in tables.items()}
+    result["outcome"] = _stored(spark, outcome, f"{out}/outcome")
+    result["outcome"].where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
+    result["events"] = _stored(spark, evts, f"{out}/events")
     return result
 
 
+def _creates_of(requests: DataFrame, products: DataFrame) -> DataFrame:
+    return changes.purchase_creates(requests, products)
+
+
 def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every request in the log after a full replay."""
     return replay_request_log(spark, root)["outcome"]
