@@ -299,3 +299,70 @@ def decode_messages(root):
                         v.get("quantity") if _is_int(v.get("quantity")) else None,
                         float(v["price_at_time"]) if _is_num(v.get("price_at_time")) else None)
     return out
+
+
+def _utc(ts):
+    import datetime as dt
+    if ts is None:
+        return None
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return ts
+
+
+def events(root):
+    """Purchase events: (offset, time filled from the broker, category, price, quantity)."""
+    import datetime as dt
+
+    con = duck(root)
+    cats = {r[0]: r[1] for r in con.execute("""
+        SELECT product_id, category FROM (
+          SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY loaded_at DESC,
+            product_name NULLS FIRST, category NULLS FIRST, price NULLS FIRST,
+            stock_quantity NULLS FIRST, seller_id NULLS FIRST, description NULLS FIRST,
+            image NULLS FIRST) rn
+          FROM product_snapshots WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+            AND category IS NOT NULL) WHERE rn = 1""").fetchall()}
+    out = []
+    for off, ts, value in con.execute(
+            "SELECT msg_offset, msg_ts, value FROM purchase_messages").fetchall():
+        try:
+            v = json.loads(bytes(value).decode("utf-8"))
+        except Exception:
+            continue
+        if not isinstance(v, dict) or v.get("deleted") is True:
+            continue
+        t = None
+        if isinstance(v.get("purchased_at"), str):
+            try:
+                t = dt.datetime.fromisoformat(v["purchased_at"])
+            except ValueError:
+                t = None
+        t = _utc(t) if t is not None else _utc(ts)
+        pid = v.get("product_id")
+        pid = pid if isinstance(pid, str) else (str(pid) if _is_int(pid) else None)
+        price = float(v["price_at_time"]) if _is_num(v.get("price_at_time")) else None
+        qty = v["quantity"] if _is_int(v.get("quantity")) else None
+        out.append((off, t, cats.get(pid, "Unknown"), price, qty))
+    return out
+
+
+def sliding_windows(root, slide_minutes=10, size_minutes=60):
+    import datetime as dt
+    from collections import defaultdict
+
+    epoch = dt.datetime(1970, 1, 1)
+    agg = defaultdict(lambda: [0, None, None])
+    for _, t, cat, price, qty in events(root):
+        micros = (t - epoch) // dt.timedelta(microseconds=1)
+        step = slide_minutes * 60_000_000
+        last = micros // step * step
+        for k in range(size_minutes // slide_minutes):
+            start = last - k * step
+            a = agg[(cat, epoch + dt.timedelta(microseconds=start))]
+            a[0] += 1
+            if price is not None:
+                a[1] = round((a[1] or 0) + price, 8)
+            if qty is not None:
+                a[2] = (a[2] or 0) + qty
+    return {k: tuple(v) for k, v in agg.items()}
