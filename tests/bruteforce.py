@@ -366,3 +366,122 @@ def sliding_windows(root, slide_minutes=10, size_minutes=60):
             if qty is not None:
                 a[2] = (a[2] or 0) + qty
     return {k: tuple(v) for k, v in agg.items()}
+
+
+def _valid(v, entity):
+    return v is not None and not record_errors(v, entity)
+
+
+SELLER_FIELDS = ("name", "email", "phone", "address")
+
+
+def insert_records(root):
+    con = duck(root)
+    cust = current_customers(con)
+    emails = {"customer": {r["email"] for r in cust.values()},
+              "seller": {r[0] for r in con.execute("SELECT email FROM sellers").fetchall()}}
+    top = {"customer": max(cust), "seller": con.execute(
+        "SELECT max(seller_id) FROM sellers").fetchall()[0][0]}
+    out = {}
+    for seq, entity, body in con.execute("""
+            SELECT seq, entity, body FROM change_requests WHERE action = 'create'
+              AND entity IN ('customer', 'seller', 'product') ORDER BY seq""").fetchall():
+        v = _obj(body)
+        if entity == "seller":
+            ok = v is not None and all(isinstance(v.get(f), str) for f in SELLER_FIELDS) \
+                and bool(EMAIL.match(v["email"]))
+        else:
+            ok = _valid(v, entity + "s")
+        if not ok:
+            out[seq] = (False, "invalid", None)
+            continue
+        if entity == "product":
+            out[seq] = (True, None, None)
+            continue
+        if v["email"] in emails[entity]:
+            out[seq] = (False, "duplicate_email", None)
+            continue
+        emails[entity].add(v["email"])
+        top[entity] += 1
+        out[seq] = (True, None, top[entity])
+    return out
+
+
+def replace_products(root):
+    con = duck(root)
+    cur = {r[0]: list(r[1:]) for r in con.execute("""
+        SELECT product_id, product_name, description, category, price, stock_quantity, image,
+               seller_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY loaded_at DESC,
+            product_name NULLS FIRST, category NULLS FIRST, price NULLS FIRST,
+            stock_quantity NULLS FIRST, seller_id NULLS FIRST, description NULLS FIRST,
+            image NULLS FIRST) rn
+          FROM product_snapshots WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+            AND category IS NOT NULL) WHERE rn = 1""").fetchall()}
+    for seq, target, body, _ in requests(con, "product", "replace"):
+        v = _obj(body)
+        if target not in cur or not _valid(v, "products"):
+            continue
+        cur[target][:6] = [v["name"], v["description"], v["category"], float(v["price"]),
+                           v["stock"], v.get("image")]
+    return cur
+
+
+def delete_records(root):
+    con = duck(root)
+    exists = {
+        "customer": {str(k) for k in current_customers(con)},
+        "seller": {str(r[0]) for r in con.execute("SELECT seller_id FROM sellers").fetchall()},
+        "product": set(current_products(con)),
+    }
+    gone = {k: set() for k in exists}
+    for entity, target in con.execute("""
+            SELECT entity, target_id FROM change_requests WHERE action = 'delete'
+              AND entity IN ('customer', 'seller', 'product') ORDER BY seq""").fetchall():
+        if target in exists[entity]:
+            exists[entity].discard(target)
+            gone[entity].add(target)
+    return gone
+
+
+def price_purchases(root):
+    import datetime as dt
+
+    con = duck(root)
+    prods = current_products(con)
+    out = {}
+    for seq, _, body, requested_at in requests(con, "purchase", "create"):
+        v = _obj(body)
+        if not _purchase_valid(v):
+            out[seq] = ("invalid", None, None)
+        elif v["product_id"] not in prods:
+            out[seq] = ("unknown_product", None, None)
+        else:
+            price = v.get("price_at_time")
+            if price is None or price == 0:
+                price = prods[v["product_id"]]["price"]
+            t = v.get("purchased_at")
+            t = _utc(dt.datetime.fromisoformat(t)) if t else _utc(requested_at)
+            total = None if price is None else float(price) * v["quantity"]
+            out[seq] = ("priced", total, t)
+    return out
+
+
+def cancel_purchases(root):
+    con = duck(root)
+    prods = current_products(con)
+    stored = {}
+    for pid, prod, qty in con.execute("""
+            SELECT purchase_id, product_id, quantity FROM (SELECT DISTINCT * FROM raw_purchases
+            WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+              AND purchased_at IS NOT NULL) WHERE purchase_id IS NOT NULL""").fetchall():
+        stored.setdefault(pid, []).append((prod, qty or 0))
+    returned = {}
+    done = set()
+    for _, target, _, _ in requests(con, "purchase", "delete"):
+        if target in stored and target not in done:
+            done.add(target)
+            for prod, q in stored[target]:
+                if prod in prods:
+                    returned[prod] = returned.get(prod, 0) + q
+    return {p: (u, (prods[p]["stock"] or 0) + u) for p, u in returned.items()}
