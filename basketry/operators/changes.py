@@ -401,7 +401,7 @@ def stock_start(products: DataFrame) -> DataFrame:
                            .cast("long").alias("start_stock"))
 
 
-def reserve_stock(creates: DataFrame, products: DataFrame) -> DataFrame:
+def reserve_stock(creates: DataFrame, products: DataFrame, scratch: str) -> DataFrame:
     """Valid creates in request order against each product's stock.
 
     Requests for unknown products are refused with a null ``stock_after``.
@@ -409,7 +409,7 @@ def reserve_stock(creates: DataFrame, products: DataFrame) -> DataFrame:
     valid = creates.where(F.col("status") != "invalid")
     known = valid.where(F.col("status") == "priced").select(
         "seq", "product_id", F.lit("create").alias("kind"), "quantity")
-    folded = replay_stock(known, stock_start(products)).select(
+    folded = replay_stock(known, stock_start(products), scratch).select(
         "seq", "accepted", F.col("stock_after").cast("int").alias("stock_after"))
     return (valid.join(folded, "seq", "left")
                  .select("seq", "product_id", "quantity",
@@ -417,9 +417,10 @@ def reserve_stock(creates: DataFrame, products: DataFrame) -> DataFrame:
                          "stock_after"))
 
 
-def create_purchases(creates: DataFrame, products: DataFrame, run_id: str) -> DataFrame:
+def create_purchases(creates: DataFrame, products: DataFrame, run_id: str,
+                     scratch: str) -> DataFrame:
     """Purchase creation end to end: validate, check product, reserve stock, price."""
-    reserved = reserve_stock(creates, products).select(
+    reserved = reserve_stock(creates, products, scratch).select(
         "seq", F.col("accepted").alias("_acc"), F.col("stock_after").alias("_after"))
     j = creates.join(reserved, "seq", "left")
     status = (F.when(F.col("status") != "priced", F.col("status"))
@@ -477,7 +478,7 @@ def cancel_purchases(requests: DataFrame, stored: DataFrame, products: DataFrame
 
 
 def stock_ledger(creates: DataFrame, requests: DataFrame, stored: DataFrame,
-                 products: DataFrame) -> DataFrame:
+                 products: DataFrame, scratch: str) -> DataFrame:
     """Final stock per product after replaying creates and cancellations together."""
     known = creates.where(F.col("status") == "priced").select(
         "seq", "product_id", F.lit("create").alias("kind"), "quantity")
@@ -489,7 +490,7 @@ def stock_ledger(creates: DataFrame, requests: DataFrame, stored: DataFrame,
     events = known.unionByName(returns.join(current_ids, "product_id", "left_semi")
                                .select("seq", "product_id", "kind",
                                        F.col("quantity").cast("int")))
-    folded = replay_stock(events, start)
+    folded = replay_stock(events, start, scratch)
     totals = folded.groupBy("product_id").agg(
         F.sum(F.when((F.col("kind") == "create") & F.col("accepted"), F.col("quantity"))
                .otherwise(0)).alias("units_reserved"),

@@ -71,12 +71,13 @@ def price_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def reserve_stock(spark: SparkSession, root: str) -> DataFrame:
     s = _State(spark, root)
-    return changes.reserve_stock(_creates(s), s.products)
+    return changes.reserve_stock(_creates(s), s.products, new_run_dir(spark, "reserve_stock"))
 
 
 def create_purchases(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     s = _State(spark, root)
-    return changes.create_purchases(_creates(s), s.products, run_id or ids.new_run_id()).select(
+    return changes.create_purchases(_creates(s), s.products, run_id or ids.new_run_id(),
+                                    new_run_dir(spark, "create_purchases")).select(
         "seq", "status", "product_id", "quantity", "price_at_time", "total_price",
         "purchased_at", "stock_after", "purchase_id")
 
@@ -88,7 +89,8 @@ def cancel_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     s = _State(spark, root)
-    return changes.stock_ledger(_creates(s), s.requests, s.purchases, s.products)
+    return changes.stock_ledger(_creates(s), s.requests, s.purchases, s.products,
+                                new_run_dir(spark, "stock_ledger"))
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -126,7 +128,8 @@ def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
     deleted = changes.delete_records(requests, customers, sellers, products, s.purchases)
     del_outcome = _stored(spark, deleted["outcome"], f"{work}/deletes")
     created = _stored(spark, changes.create_purchases(_creates_of(requests, s.products),
-                                                      s.products, run_id), f"{work}/created")
+                                                      s.products, run_id, f"{work}/stock"),
+                      f"{work}/created")
     remaining = _stored(spark, deleted["purchases"], f"{work}/purchases_after_deletes")
     cancelled = changes.cancel_purchases(requests, remaining, s.products)
     cancel_outcome = _stored(spark, cancelled["outcome"], f"{work}/cancels")
