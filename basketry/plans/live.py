@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import clean, enrich, windows
-from basketry.session import ensure_utc
+from basketry.session import ensure_utc, new_run_dir
 from basketry.sources import messages as msg
 from basketry.sources.tables import Tables
 from basketry.streaming import replay
@@ -102,7 +102,7 @@ def latest_hours(spark: SparkSession, root: str,
 
 def live_contributions(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    batches = replay.assign_batches(t.purchase_messages)
+    batches = replay.assign_batches(t.purchase_messages, new_run_dir(spark, "live_batches"))
     events = replay.batch_watermarks(categorised_events(spark, root), batches)
     return replay.window_contributions(events)
 

@@ -14,8 +14,9 @@ pass once the boundaries are fixed:
   batch's watermark and is dropped from the others.
 
 Only intervals with more than ``max_per_batch`` messages need ranking, so
-the usual case costs one aggregate; the per-batch watermark table has one
-row per batch.
+the usual case costs one aggregate; those that do are numbered with the
+range-partitioned numbering (no interval is ranked by a single task).  The
+per-batch watermark table has one row per batch.
 """
 
 from __future__ import annotations
@@ -25,15 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from basketry.functions.money import money_sum
+from basketry.operators.numbering import with_serial
 
 TRIGGER_MICROS = 600_000_000          # ten-minute trigger
 DELAY = "10 minutes"
 MAX_PER_BATCH = 10_000
 
 
-def assign_batches(messages: DataFrame, trigger_micros: int = TRIGGER_MICROS,
+def assign_batches(messages: DataFrame, scratch: str, trigger_micros: int = TRIGGER_MICROS,
                    max_per_batch: int = MAX_PER_BATCH) -> DataFrame:
-    """msg_offset -> (interval, chunk) of the micro-batch that reads it."""
+    """msg_offset -> (interval, chunk) of the micro-batch that reads it.
+
+    ``scratch`` is a folder for numbering the messages of crowded intervals.
+    """
     tagged = messages.select(
         "msg_offset",
         F.floor(F.unix_micros("msg_ts") / F.lit(trigger_micros)).alias("interval"))
@@ -41,10 +46,13 @@ def assign_batches(messages: DataFrame, trigger_micros: int = TRIGGER_MICROS,
     with_size = tagged.join(sizes, "interval")
     small = with_size.where(F.col("_n") <= max_per_batch).select(
         "msg_offset", "interval", F.lit(0).cast("long").alias("chunk"))
-    rank = F.row_number().over(Window.partitionBy("interval").orderBy("msg_offset"))
-    large = (with_size.where(F.col("_n") > max_per_batch)
-                      .select("msg_offset", "interval",
-                              F.floor((rank - 1) / F.lit(max_per_batch)).alias("chunk")))
+    crowded = with_size.where(F.col("_n") > max_per_batch).select("msg_offset", "interval")
+    numbered = with_serial(crowded, ["interval", "msg_offset"], "_g", scratch)
+    firsts = numbered.groupBy("interval").agg(F.min("_g").alias("_first"))
+    large = (numbered.join(firsts, "interval")
+                     .select("msg_offset", "interval",
+                             F.floor((F.col("_g") - F.col("_first")) / F.lit(max_per_batch))
+                              .cast("long").alias("chunk")))
     return small.unionByName(large)
 
 

@@ -67,7 +67,7 @@ def products(spark):
 
 def _replay(spark, topic, products):
     messages = spark.read.parquet(topic)
-    batches = replay.assign_batches(messages)
+    batches = replay.assign_batches(messages, tempfile.mkdtemp())
     events = live.categorise(msg.purchase_events(messages), products)
     return replay.window_contributions(replay.batch_watermarks(events, batches))
 
@@ -144,3 +144,15 @@ def test_landing_rerun_adds_nothing(spark):
     landed = landing.read_landed(spark, os.path.join(base, "raw"))
     assert landed.count() == sum(len(b[1]) for b in BATCHES)
     assert landed.where(F.col("purchase_date") == F.lit(dt.date(2024, 1, 1))).count() == 6
+
+
+def test_crowded_interval_is_cut_into_chunks(spark):
+    base = tempfile.mkdtemp(prefix="crowded-")
+    rows = [(i, 0, _t(10, 1), b"{}") for i in range(25)] + [(100, 0, _t(10, 12), b"{}")]
+    df = spark.createDataFrame(rows, "msg_offset long, msg_partition int, msg_ts timestamp, "
+                                     "value binary")
+    got = {r["msg_offset"]: (r["interval"], r["chunk"])
+           for r in replay.assign_batches(df, base, max_per_batch=10).collect()}
+    first = got[0][0]
+    assert {o: c for o, (_, c) in got.items() if o < 25} == {i: i // 10 for i in range(25)}
+    assert got[100] == (first + 1, 0)
