@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def iterate_to_fixpoint(candidates: DataFrame, key: str, step: Callable[[DataFrame], DataFrame],

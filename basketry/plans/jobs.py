@@ -12,19 +12,25 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry import schemas
-from basketry.functions.timeparts import utc_date
-from basketry.operators import bulk, clean, enrich, marts, windows
+from basketry.functions.timeparts import iso_text, utc_date
+from basketry.operators import bulk, clean, enrich, events, marts, windows
 from basketry.plans import live, stores
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources import files, sinks
-from basketry.sources.tables import Tables, read_table
-from basketry.streaming import landing, replay
+from basketry.sources.tables import Tables
+from basketry.streaming import landing
 from basketry.streaming.sources import read_topic
 
 RFM_AS_OF = dt.date(2027, 1, 1)
 
+# A file-based purchase topic written by the ingest job: the broker's columns
+# plus the bulk request each message came from.
+TOPIC_SCHEMA = T.StructType(schemas.PURCHASE_MESSAGES.fields
+                            + [T.StructField("request_id", T.LongType())])
+
 
 def _lake(spark: SparkSession, lake: str | None, name: str) -> str:
     ensure_utc(spark)
@@ -152,14 +158,13 @@ def run_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataF
         f"{lake}/refused")
     defaulted = bulk.default_bulk_purchases(requests)
     topic = f"{lake}/topic"
-    try:
-        published = spark.read.parquet(topic).select("request_id").distinct()
-        defaulted = defaulted.join(published, "request_id", "left_anti")
-    except Exception:
-        pass
-    payload = stores.events.to_json_with_nulls(
+    published = _read_if_present(spark, topic, TOPIC_SCHEMA)
+    if published is not None:
+        defaulted = defaulted.join(published.select("request_id").distinct(), "request_id",
+                                   "left_anti")
+    payload = events.to_json_with_nulls(
         "customer_id", "product_id", "seller_id", "quantity", "price_at_time",
-        stores.iso_text(F.col("purchased_at")).alias("purchased_at"))
+        iso_text(F.col("purchased_at")).alias("purchased_at"))
     messages = defaulted.select(
         "request_id",
         (F.col("request_id") * F.lit(1_000_000) + F.col("position")).alias("msg_offset"),

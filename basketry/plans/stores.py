@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from basketry import schemas
 from basketry.functions.timeparts import iso_text
-from basketry.operators import bulk, clean, events, marts, windows
+from basketry.operators import bulk, clean, events, windows
 from basketry.plans import batch, live
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources import sinks
