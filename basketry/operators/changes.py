@@ -24,6 +24,7 @@ from basketry.functions.rules import email_ok, record_errors
 from basketry.operators import numbering
 from basketry.operators.ordered import iterate_to_fixpoint
 from basketry.operators.stockfold import replay_stock
+from basketry.sources.spread import spread_for_cpu
 
 EARLIEST = -(2 ** 62)
 LATEST = 2 ** 62
@@ -32,7 +33,9 @@ LATEST = 2 ** 62
 def parsed_requests(requests: DataFrame, entity: str, action: str) -> DataFrame:
     """Requests of one kind with the body parsed once (``_v``) and ``body_ok``."""
     v = J.parse(F.col("body"))
-    return (requests.where((F.col("entity") == entity) & (F.col("action") == action))
+    chosen = spread_for_cpu(requests.where((F.col("entity") == entity)
+                                           & (F.col("action") == action)))
+    return (chosen
                     .select("seq", "entity", "action", "target_id", "requested_at", "body",
                             v.alias("_v"))
                     .withColumn("body_ok", J.is_object_text(F.col("body"), F.col("_v")))
@@ -100,9 +103,10 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
     created_at, plus the typed body fields for appending.
     """
     v = J.parse(F.col("body"))
-    creates = (requests.where((F.col("action") == "create")
-                              & F.col("entity").isin("customer", "seller", "product"))
-                       .select("seq", "entity", "requested_at", "body", v.alias("_v")))
+    creates = (spread_for_cpu(requests.where((F.col("action") == "create")
+                                             & F.col("entity").isin("customer", "seller",
+                                                                    "product")))
+               .select("seq", "entity", "requested_at", "body", v.alias("_v")))
     errors = (F.when(F.col("entity") == "customer", record_errors(F.col("_v"), "customers"))
                .when(F.col("entity") == "seller", record_errors(F.col("_v"), "sellers"))
                .otherwise(record_errors(F.col("_v"), "products")))
@@ -115,6 +119,9 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
         J.get_double(F.col("_v"), "price").alias("price"),
         J.get_int(F.col("_v"), "stock").alias("stock"),
         J.get_long(F.col("_v"), "seller_id").alias("body_seller_id"))
+    spark = requests.sparkSession
+    typed.write.mode("overwrite").parquet(f"{scratch}/typed")
+    typed = spark.read.parquet(f"{scratch}/typed")
     held = (customers.select(F.lit("customer").alias("entity"), "email")
             .unionByName(sellers.select(F.lit("seller").alias("entity"), "email"))
             .where(F.col("email").isNotNull()).distinct()
@@ -129,7 +136,7 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
     reason = _reason((~F.col("valid"), "invalid"), (dup, "duplicate_email"))
     judged = judged.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     judged.write.mode("overwrite").parquet(f"{scratch}/judged")
-    judged = judged.sparkSession.read.parquet(f"{scratch}/judged")
+    judged = spark.read.parquet(f"{scratch}/judged")
 
     # One numbering pass over accepted customer and seller creates, ordered by
     # (entity, seq); each entity's numbers then restart after its greatest id.
