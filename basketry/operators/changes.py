@@ -64,7 +64,11 @@ def resolve_email_claims(claims: DataFrame, holders: DataFrame, scratch: str) ->
     claims.write.mode("overwrite").parquet(f"{scratch}/claims")
     claims = spark.read.parquet(f"{scratch}/claims")
     wanted = claims.where(F.col("email").isNotNull()).select("email").distinct()
-    start = holders.select("owner", "email", F.lit(EARLIEST).alias("from_seq"))
+    # Only holders of an address some request claims can block anything.
+    (holders.join(wanted, "email", "left_semi")
+            .select("owner", "email", F.lit(EARLIEST).alias("from_seq"))
+            .write.mode("overwrite").parquet(f"{scratch}/holders"))
+    start = spark.read.parquet(f"{scratch}/holders")
 
     def step(accepted: DataFrame) -> DataFrame:
         acc = claims.join(accepted.select("seq"), "seq", "left_semi").select(

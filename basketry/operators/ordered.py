@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def iterate_to_fixpoint(candidates: DataFrame, key: str, step: Callable[[DataFrame], DataFrame],
@@ -29,18 +30,17 @@ def iterate_to_fixpoint(candidates: DataFrame, key: str, step: Callable[[DataFra
     ``candidates``.  Returns the final accepted set.
     """
     spark = candidates.sparkSession
-    current = candidates
-    n_current = None
+    current = candidates.select(key)
     i = 0
     while True:
         path = f"{scratch}/pass-{i:04d}"
         step(current).select(key).write.mode("overwrite").parquet(path)
         nxt = spark.read.parquet(path)
-        n_next = nxt.count()
-        if n_current is not None and n_next == n_current:
-            changed = (nxt.join(current.select(key), key, "left_anti").limit(1).count()
-                       + current.select(key).join(nxt, key, "left_anti").limit(1).count())
-            if changed == 0:
-                return nxt
-        current, n_current = nxt, n_next
+        differs = (nxt.select(key, F.lit(True).alias("_new"))
+                      .join(current.select(key, F.lit(True).alias("_old")), key, "full_outer")
+                      .where(F.col("_new").isNull() | F.col("_old").isNull())
+                      .limit(1).count())
+        if differs == 0:
+            return nxt
+        current = nxt
         i += 1
