@@ -3,7 +3,7 @@
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """DuckDB SQL stating what report ``name`` returns, when one exists.
 
     The SQL reads the landed tables registered as views under their own
@@ -13,6 +13,6 @@ def reference_sql(name: str) -> str | None:
     return path.read_text() if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

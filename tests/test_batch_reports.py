@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketry.plans import batch, reference_sql
+from basketry.plans import batch, expected_sql
 from tests.compare import assert_same, duck
 
 ORDERED = {"top_products", "paginate", "product_page"}
@@ -24,7 +24,7 @@ def root_and_con(request):
 def test_report_matches_sql(spark, root_and_con, name):
     root, con = root_and_con
     df = getattr(batch, name)(spark, root)
-    assert_same(df, con, reference_sql(name), ordered=name in ORDERED)
+    assert_same(df, con, expected_sql(name), ordered=name in ORDERED)
 
 
 def test_revenue_definitions_differ(spark):

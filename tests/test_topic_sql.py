@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from basketry.plans import ingest, live, reference_sql
+from basketry.plans import ingest, live, expected_sql
 from tests.compare import assert_same, duck
 
 ORDERED = {"category_stats", "top_categories_by_amount", "hourly_activity", "latest_hours"}
@@ -22,11 +22,11 @@ def root_and_con(request):
 @pytest.mark.parametrize("name", NAMES)
 def test_topic_report_matches_sql(spark, root_and_con, name):
     root, con = root_and_con
-    assert_same(getattr(live, name)(spark, root), con, reference_sql(name),
+    assert_same(getattr(live, name)(spark, root), con, expected_sql(name),
                 ordered=name in ORDERED)
 
 
 def test_parse_customer_dump_matches_sql(spark, root_and_con):
     root, con = root_and_con
     assert_same(ingest.parse_customer_dump(spark, root), con,
-                reference_sql("parse_customer_dump"))
+                expected_sql("parse_customer_dump"))
