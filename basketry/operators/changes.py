@@ -513,3 +513,14 @@ def stock_ledger(creates: DataFrame, requests: DataFrame, stored: DataFrame,
                          F.coalesce("units_returned", F.lit(0)).cast("long").alias("units_returned"))
                  .withColumn("stock_quantity", F.col("start_stock") - F.col("units_reserved")
                              + F.col("units_returned")))
+
+
+def apply_stock(products: DataFrame, folded: DataFrame) -> DataFrame:
+    """Products with ``stock_quantity`` set to the stock left after the last replayed request."""
+    last = (folded.where(F.col("stock_after").isNotNull())
+                  .groupBy("product_id")
+                  .agg(F.max_by("stock_after", "seq").alias("_left")))
+    return (products.join(last, "product_id", "left")
+                    .withColumn("stock_quantity",
+                                F.coalesce(F.col("_left").cast("int"), F.col("stock_quantity")))
+                    .drop("_left"))

@@ -111,6 +111,17 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
                                    t.sellers)
 
 
-def load_with_rejects(spark: SparkSession, root: str) -> DataFrame:
+def load_with_rejects(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Load landed purchases into a constrained target; returns the rejects table.
+
+    Passing rows go to ``lake/target/purchases``, failing rows with their
+    reason to ``lake/rejects/purchases``.
+    """
     from basketry.operators import constraints
-    return constraints.split_on_constraints(_tables(spark, root).raw_purchases)[1]
+    from basketry.session import new_run_dir
+
+    lake = lake or new_run_dir(spark, "load_with_rejects")
+    good, rejects = constraints.split_on_constraints(_tables(spark, root).raw_purchases)
+    good.write.mode("append").parquet(f"{lake}/target/purchases")
+    rejects.write.mode("append").parquet(f"{lake}/rejects/purchases")
+    return spark.read.schema(rejects.schema).parquet(f"{lake}/rejects/purchases")

@@ -69,22 +69,47 @@ def price_purchases(spark: SparkSession, root: str) -> DataFrame:
                               "quantity", "price_at_time", "total_price", "purchased_at")
 
 
-def reserve_stock(spark: SparkSession, root: str) -> DataFrame:
+def reserve_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reserve stock for valid purchase creates; writes the product table with the new stock."""
     s = _State(spark, root)
-    return changes.reserve_stock(_creates(s), s.products, new_run_dir(spark, "reserve_stock"))
+    out = out or new_run_dir(spark, "reserve_stock")
+    reserved = _stored(spark, changes.reserve_stock(_creates(s), s.products, f"{out}/_work"),
+                       f"{out}/reservations")
+    changes.apply_stock(s.products, reserved).write.mode("overwrite").parquet(f"{out}/products")
+    return reserved
 
 
-def create_purchases(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def create_purchases(spark: SparkSession, root: str, run_id: str | None = None,
+                     out: str | None = None) -> DataFrame:
+    """Purchase creation over the log's creates.
+
+    Appends accepted purchases to the purchase table and writes the product
+    table with the new stock, both under ``out``.
+    """
     s = _State(spark, root)
-    return changes.create_purchases(_creates(s), s.products, run_id or ids.new_run_id(),
-                                    new_run_dir(spark, "create_purchases")).select(
-        "seq", "status", "product_id", "quantity", "price_at_time", "total_price",
-        "purchased_at", "stock_after", "purchase_id")
+    out = out or new_run_dir(spark, "create_purchases")
+    created = _stored(spark, changes.create_purchases(_creates(s), s.products,
+                                                      run_id or ids.new_run_id(),
+                                                      f"{out}/_work"), f"{out}/outcome")
+    accepted = created.where(F.col("status") == "accepted").select(
+        "purchase_id", "customer_id", "product_id", "seller_id", "quantity", "price_at_time",
+        "purchased_at", F.to_date("purchased_at").alias("purchase_date"))
+    s.purchases.select(*schemas.PURCHASE_COLUMNS).unionByName(accepted) \
+        .write.mode("overwrite").parquet(f"{out}/purchases")
+    changes.apply_stock(s.products, created.select("seq", "product_id", "stock_after")) \
+        .write.mode("overwrite").parquet(f"{out}/products")
+    return created.select("seq", "status", "product_id", "quantity", "price_at_time",
+                          "total_price", "purchased_at", "stock_after", "purchase_id")
 
 
-def cancel_purchases(spark: SparkSession, root: str) -> DataFrame:
+def cancel_purchases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cancel purchases; writes the purchase table without them and the refused cancels."""
     s = _State(spark, root)
-    return changes.cancel_purchases(s.requests, s.purchases, s.products)["stock"]
+    out = out or new_run_dir(spark, "cancel_purchases")
+    done = changes.cancel_purchases(s.requests, s.purchases, s.products)
+    done["purchases"].write.mode("overwrite").parquet(f"{out}/purchases")
+    done["outcome"].where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
+    return _stored(spark, done["stock"], f"{out}/returned_stock")
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +130,9 @@ def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
 
     Each request kind is judged by its own rules against the stored tables
     (creates, patches, replacements, deletes, purchase creation and
-    cancellation); the outcome table lists every request once.  Every stage
+    cancellation); the outcome table lists every request once.  Product
+    stock is the stock after replacements, less the units reserved and plus
+    the units returned by the request log.  Every stage
     is written to ``out/_work`` once and read back by the stages after it.
     """
     s = _State(spark, root)
@@ -147,12 +174,21 @@ def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
         "purchase_id", "customer_id", "product_id", "seller_id", "quantity", "price_at_time",
         "purchased_at", F.to_date("purchased_at").alias("purchase_date"))
 
+    ledger = _stored(spark, changes.stock_ledger(_creates_of(requests, s.products), requests,
+                                                 s.purchases, s.products, f"{work}/ledger"),
+                     f"{work}/ledger_totals")
+    stocked = (deleted["products"].join(ledger.select("product_id", "units_reserved",
+                                                      "units_returned"), "product_id", "left")
+               .withColumn("stock_quantity", (F.coalesce("stock_quantity", F.lit(0))
+                                              - F.coalesce("units_reserved", F.lit(0))
+                                              + F.coalesce("units_returned", F.lit(0)))
+                           .cast("int"))
+               .drop("units_reserved", "units_returned"))
     tables = {
         "customers": deleted["customers"].select(*schemas.CUSTOMER_COLUMNS)
                                          .unionByName(new_customers),
         "sellers": deleted["sellers"].select(*schemas.SELLER_COLUMNS).unionByName(new_sellers),
-        "products": deleted["products"].select(*schemas.PRODUCT_FULL_COLUMNS)
-                                       .unionByName(new_products),
+        "products": stocked.select(*schemas.PRODUCT_FULL_COLUMNS).unionByName(new_products),
         "purchases": cancelled["purchases"].select(*schemas.PURCHASE_COLUMNS)
                                            .unionByName(new_purchases),
     }

@@ -80,3 +80,16 @@ def test_cancel_purchases(spark, root):
     got = {r["product_id"]: (r["units_returned"], r["stock_quantity"])
            for r in changes.cancel_purchases(spark, root).collect()}
     assert got == want
+
+
+def test_reserve_stock_writes_products_with_new_stock(spark, root):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="reserve-")
+    reserved = changes.reserve_stock(spark, root, out=out).collect()
+    products = {r["product_id"]: r["stock_quantity"]
+                for r in spark.read.parquet(f"{out}/products").collect()}
+    _, final = bruteforce.stock_replay(root, with_cancels=False)
+    touched = {r["product_id"] for r in reserved if r["stock_after"] is not None}
+    assert all(products[p] == final[p] for p in touched)
+    assert all(products[p] >= 0 for p in touched)
