@@ -26,37 +26,72 @@ class _State:
         self.purchases = clean.clean_purchases(t.raw_purchases)
 
 
-def insert_records(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def insert_records(spark: SparkSession, root: str, run_id: str | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Outcome of every create; appends accepted records to their tables under ``out``."""
     s = _State(spark, root)
-    out = changes.insert_records(s.requests, s.customers, s.sellers, run_id or ids.new_run_id(),
-                                 new_run_dir(spark, "insert_records"))
-    return out.select("seq", "entity", "accepted", "reason", "new_id", "new_product_id",
-                      "created_at")
-
-
-def patch_customers(spark: SparkSession, root: str) -> DataFrame:
+    out = out or new_run_dir(spark, "insert_records")
+    judged = _stored(spark, changes.insert_records(s.requests, s.customers, s.sellers,
+                                                   run_id or ids.new_run_id(), f"{out}/_work"),
+                     f"{out}/outcome")
+    acc = judged.where("accepted")
+    s.customers.select(*schemas.CUSTOMER_COLUMNS).unionByName(
+        acc.where("entity = 'customer'").select(
+            F.col("new_id").alias("customer_id"), "first_name", "last_name", "email", "phone",
+            "created_at")).write.mode("overwrite").parquet(f"{out}/customers")
+    s.sellers.select(*schemas.SELLER_COLUMNS).unionByName(
+        acc.where("entity = 'seller'").select(
+            F.col("new_id").alias("seller_id"), "name", "email", "phone", "address",
+            "created_at")).write.mode("overwrite").parquet(f"{out}/sellers")
+    s.products.select(*schemas.PRODUCT_FULL_COLUMNS).unionByName(
+        acc.where("entity = 'product'").select(
+            F.col("new_product_id").alias("product_id"), F.col("name").alias("product_name"),
+            "description", "category", "price", F.col("stock").alias("stock_quantity"), "image",
+            F.col("body_seller_id").alias("seller_id"))).write.mode("overwrite").parquet(
+        f"{out}/products")
+    judged.where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
+    return judged.select("seq", "entity", "accepted", "reason", "new_id", "new_product_id",
+                         "created_at")
+
+
+def _table_and_rejects(spark: SparkSession, table: DataFrame, outcome: DataFrame, out: str,
+                       name: str) -> DataFrame:
+    outcome.where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
+    return _stored(spark, table, f"{out}/{name}")
+
+
+def patch_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The customer table after all patches; refused patches kept with reasons."""
     s = _State(spark, root)
-    table, _ = changes.patch_customers(s.requests, s.customers,
-                                       new_run_dir(spark, "patch_customers"))
-    return table
+    out = out or new_run_dir(spark, "patch_customers")
+    table, outcome = changes.patch_customers(s.requests, s.customers, f"{out}/_work")
+    return _table_and_rejects(spark, table, outcome, out, "customers")
 
 
-def patch_sellers(spark: SparkSession, root: str) -> DataFrame:
+def patch_sellers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The seller table after all patches; refused patches kept with reasons."""
     s = _State(spark, root)
-    table, _ = changes.patch_sellers(s.requests, s.sellers, new_run_dir(spark, "patch_sellers"))
-    return table
+    out = out or new_run_dir(spark, "patch_sellers")
+    table, outcome = changes.patch_sellers(s.requests, s.sellers, f"{out}/_work")
+    return _table_and_rejects(spark, table, outcome, out, "sellers")
 
 
-def replace_products(spark: SparkSession, root: str) -> DataFrame:
+def replace_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The product table after all replacements; refused ones kept with reasons."""
     s = _State(spark, root)
-    table, _ = changes.replace_products(s.requests, s.products)
-    return table
+    out = out or new_run_dir(spark, "replace_products")
+    table, outcome = changes.replace_products(s.requests, s.products)
+    return _table_and_rejects(spark, table, outcome, out, "products")
 
 
-def delete_records(spark: SparkSession, root: str) -> DataFrame:
+def delete_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean purchases after the deletes; writes the reduced tables and refused deletes."""
     s = _State(spark, root)
-    return changes.delete_records(s.requests, s.customers, s.sellers, s.products,
-                                  s.purchases)["purchases"]
+    out = out or new_run_dir(spark, "delete_records")
+    done = changes.delete_records(s.requests, s.customers, s.sellers, s.products, s.purchases)
+    for name in ("customers", "sellers", "products"):
+        done[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    return _table_and_rejects(spark, done["purchases"], done["outcome"], out, "purchases")
 
 
 def _creates(s: _State) -> DataFrame:

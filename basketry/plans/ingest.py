@@ -76,7 +76,10 @@ def bulk_load_customers(spark: SparkSession, root: str, scratch: str | None = No
     new_rows = numbered.crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("_rank")).alias("customer_id"), "first_name", "last_name",
         "email", "phone", F.col("received_at").alias("created_at"))
-    return current.unionByName(new_rows)
+    bulk.load_summary(admissions(spark, root)).write.mode("overwrite").parquet(
+        f"{scratch}/load_summary")
+    current.unionByName(new_rows).write.mode("overwrite").parquet(f"{scratch}/customers")
+    return spark.read.parquet(f"{scratch}/customers")
 
 
 def parse_customer_dump(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +87,24 @@ def parse_customer_dump(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_customers(spark: SparkSession, root: str, scratch: str | None = None) -> DataFrame:
+    """Customers inserted from the dump; also writes the seeded table and the skipped lines.
+
+    Skipped lines are those that do not hold the statement ('unparsed') and
+    parsed records whose id or e-mail was taken ('duplicate').
+    """
     scratch = scratch or new_run_dir(spark, "seed_customers")
     records = parse_customer_dump(spark, root)
-    inserted = seeding.seed_customers(records, _current_customers(spark, root), scratch)
+    current = _current_customers(spark, root)
+    inserted = seeding.seed_customers(records, current, f"{scratch}/_work")
+    inserted.write.mode("overwrite").parquet(f"{scratch}/inserted")
+    inserted = spark.read.parquet(f"{scratch}/inserted")
+    lines = _tables(spark, root).customer_dump
+    skipped = (lines.join(records.select("line_no"), "line_no", "left_anti")
+                    .select("line_no", "line", F.lit("unparsed").alias("reason"))
+               .unionByName(lines.join(records.join(inserted.select("line_no"), "line_no",
+                                                    "left_anti").select("line_no"), "line_no")
+                                 .select("line_no", "line", F.lit("duplicate").alias("reason"))))
+    skipped.write.mode("overwrite").parquet(f"{scratch}/skipped")
+    current.select(*schemas.CUSTOMER_COLUMNS).unionByName(inserted.drop("line_no")) \
+        .write.mode("overwrite").parquet(f"{scratch}/customers")
     return inserted.drop("line_no")
