@@ -20,7 +20,7 @@ from basketry.operators import bulk, clean, enrich, events, marts, windows
 from basketry.plans import live, stores
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources import files, sinks
-from basketry.sources.tables import Tables
+from basketry.sources.tables import Tables, table_path
 from basketry.streaming import landing
 from basketry.streaming.sources import read_topic
 
@@ -102,34 +102,44 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
     """
     lake = _lake(spark, lake, "run_daily")
     as_of = as_of or dt.datetime.now(dt.timezone.utc)
-    t = Tables(spark, root)
     raw, stage = f"{lake}/raw", f"{lake}/stage"
 
-    customers = clean.current_customers(t.customer_exports)
-    stores.export_snapshot(customers, f"{raw}/customers", as_of)
-    t.product_snapshots.write.mode("append").parquet(f"{raw}/products")
-    t.raw_purchases.write.mode("append").parquet(f"{raw}/purchases")
-    stream = read_topic(spark, root, glob="purchase_messages.parquet")
-    landing.drain_topic(spark, stream, f"{raw}/purchases_stream", f"{raw}/rejects",
-                        f"{lake}/_checkpoints/landing")
-
-    for entity, required in (("purchases", ["customer_id", "product_id", "quantity",
-                                            "price_at_time", "purchased_at"]),
-                             ("purchases_stream", ["customer_id", "product_id", "quantity",
-                                                   "price_at_time", "purchased_at"]),
-                             ("products", files.PRODUCT_REQUIRED)):
+    def landed(name: str) -> DataFrame | None:
+        return _read_if_present(spark, table_path(root, name), schemas.TABLES[name])
+
+    exports, snapshots = landed("customer_exports"), landed("product_snapshots")
+    purchases, messages = landed("raw_purchases"), landed("purchase_messages")
+    if exports is None and snapshots is None and purchases is None and messages is None:
+        raise RuntimeError(f"no customers, products or purchases to land under {root}")
+
+    if exports is not None:
+        stores.export_snapshot(clean.current_customers(exports), f"{raw}/customers", as_of)
+    entities = []
+    if snapshots is not None:
+        snapshots.write.mode("append").parquet(f"{raw}/products")
+        entities.append(("products", files.PRODUCT_REQUIRED))
+    purchase_required = ["customer_id", "product_id", "quantity", "price_at_time",
+                         "purchased_at"]
+    if purchases is not None:
+        purchases.write.mode("append").parquet(f"{raw}/purchases")
+        entities.append(("purchases", purchase_required))
+    if messages is not None:
+        stream = read_topic(spark, root, glob="purchase_messages.parquet")
+        landing.drain_topic(spark, stream, f"{raw}/purchases_stream", f"{raw}/rejects",
+                            f"{lake}/_checkpoints/landing")
+        entities.append(("purchases_stream", purchase_required))
+
+    for entity, required in entities:
         verdicts = files.validate_files(spark, f"{raw}/{entity}", required)
         verdicts.write.mode("overwrite").parquet(f"{lake}/verdicts/{entity}")
         files.promote_to_stage(spark.read.parquet(f"{lake}/verdicts/{entity}"),
                                f"{stage}/{entity}").collect()
 
-    purchase_schema = schemas.RAW_PURCHASES
     parts = [df for df in (
-        _read_if_present(spark, f"{stage}/purchases", purchase_schema),
-        _read_if_present(spark, f"{stage}/purchases_stream", purchase_schema)) if df is not None]
+        _read_if_present(spark, f"{stage}/purchases", schemas.RAW_PURCHASES),
+        _read_if_present(spark, f"{stage}/purchases_stream", schemas.RAW_PURCHASES))
+        if df is not None]
     products = _read_if_present(spark, f"{stage}/products", schemas.PRODUCT_SNAPSHOTS)
-    if not parts and products is None and customers is None:
-        raise RuntimeError("no purchases, products or customers reached STAGE")
     if parts:
         staged = parts[0]
         for p in parts[1:]:
@@ -140,7 +150,9 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
         if products is not None:
             facts = enrich.purchase_facts(staged, clean.clean_products(products))
             sinks.replace_table(facts, f"{lake}/facts/purchases", ["year", "month", "day"])
-    return spark.read.parquet(f"{lake}/marts/daily")
+        return spark.read.parquet(f"{lake}/marts/daily")
+    empty = marts.daily_purchase_stats(spark.createDataFrame([], schemas.RAW_PURCHASES))
+    return empty
 
 
 # ------------------------------------------------------------------- ingest

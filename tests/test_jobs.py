@@ -62,3 +62,18 @@ def test_append_and_overwrite_marts(spark, sf001):
     assert stores.append_mart(spark, sf001).count() == 2 * daily
     assert stores.overwrite_mart(spark, sf001).count() == \
         batch.category_sales(spark, sf001).count()
+
+
+def test_run_daily_goes_on_with_missing_entities(spark, sf001):
+    import shutil
+
+    import pytest
+
+    only_purchases = tempfile.mkdtemp(prefix="partial-")
+    shutil.copy(os.path.join(sf001, "raw_purchases.parquet"), only_purchases)
+    daily = jobs.run_daily(spark, only_purchases, lake=tempfile.mkdtemp(prefix="daily-"))
+    assert daily.agg(F.sum("total_purchases")).first()[0] == \
+        batch.daily_purchase_stats(spark, sf001).agg(F.sum("total_purchases")).first()[0]
+    with pytest.raises(RuntimeError):
+        jobs.run_daily(spark, tempfile.mkdtemp(prefix="empty-"),
+                       lake=tempfile.mkdtemp(prefix="daily-"))
