@@ -253,6 +253,7 @@ def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
 
 
 def _creates_of(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchase creates of ``requests`` priced against ``products``."""
     return changes.purchase_creates(requests, products)
 
 

@@ -115,7 +115,6 @@ def start(spark: SparkSession, stream: DataFrame, products: DataFrame, store: st
                  .foreachBatch(upsert_windows(store))
                  .option("checkpointLocation", f"{checkpoint}/windows")
                  .trigger(**trig)
-                 .queryName(f"live_windows_{abs(hash(store)) % 10**8}")
                  .start())
     rejects_q = (msg.rejected_messages(stream)
                  .writeStream.format("parquet")
