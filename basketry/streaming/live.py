@@ -8,6 +8,9 @@ category -> ``update`` output every trigger -> window store and rollups.
 The window store is written per micro-batch under ``batch_id=N`` and read
 through ``latest_version`` (newest batch per category and window wins), so
 a replayed micro-batch overwrites its own folder and never doubles a window.
+Every ``SNAPSHOT_EVERY`` batches the current table is also written as a
+snapshot; readers take the newest snapshot plus the deltas after it, so a
+refresh reads a bounded amount of data however long the stream has run.
 After every non-empty batch the four rollups are recomputed over all
 current windows -- never by adding emitted totals, which are running totals
 and would double count.
@@ -27,6 +30,7 @@ from basketry.sources import messages as msg
 
 WATERMARK = "10 minutes"
 TRIGGER = "10 minutes"
+SNAPSHOT_EVERY = 50
 
 
 def categorise(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -52,14 +56,48 @@ def windowed(stream: DataFrame, products: DataFrame, watermark: str = WATERMARK)
                           "total_quantity"))
 
 
+def _numbered_folders(folder: str, prefix: str) -> list[int]:
+    """Numbers N of the sub-folders named ``prefix=N`` (none when the folder is absent)."""
+    from pyarrow import fs
+
+    filesystem, base = fs.FileSystem.from_uri(folder)
+    if filesystem.get_file_info(base).type == fs.FileType.NotFound:
+        return []
+    infos = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+    return sorted(int(i.base_name.split("=", 1)[1]) for i in infos
+                  if i.type == fs.FileType.Directory and i.base_name.startswith(prefix + "="))
+
+
+WINDOW_STORE_COLUMNS = ["product_category", "window_start", "window_end", "cnt",
+                        "total_amount", "total_quantity", "processed_at"]
+
+
 def current_windows(spark: SparkSession, store: str) -> DataFrame:
     """The stored window table: the newest emission per category and window."""
-    rows = spark.read.parquet(f"{store}/windows")
+    snapshots = _numbered_folders(f"{store}/windows_snapshot", "upto")
+    upto = snapshots[-1] if snapshots else -1
+    deltas = [b for b in _numbered_folders(f"{store}/windows", "batch_id") if b > upto]
+    parts = []
+    if deltas:
+        parts.append(spark.read.option("basePath", f"{store}/windows")
+                     .parquet(*[f"{store}/windows/batch_id={b}" for b in deltas])
+                     .select(*WINDOW_STORE_COLUMNS, "batch_id"))
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{store}/windows_snapshot/upto={upto}")
+                     .select(*WINDOW_STORE_COLUMNS, F.lit(upto).alias("batch_id")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     newest = Window.partitionBy("product_category", "window_start").orderBy(
         F.col("batch_id").desc())
     return (rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1")
-                .select("product_category", "window_start", "window_end", "cnt",
-                        "total_amount", "total_quantity", "processed_at"))
+                .select(*WINDOW_STORE_COLUMNS))
+
+
+def snapshot_windows(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Write the current window table as the snapshot up to ``batch_id``."""
+    (current_windows(spark, store).write.mode("overwrite")
+     .parquet(f"{store}/windows_snapshot/upto={batch_id}"))
 
 
 ROLLUPS = {
@@ -94,6 +132,8 @@ def upsert_windows(store: str):
         (batch.withColumn("processed_at", F.current_timestamp())
               .write.mode("overwrite")
               .parquet(f"{store}/windows/batch_id={batch_id}"))
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            snapshot_windows(batch.sparkSession, store, batch_id)
         refresh_rollups(batch.sparkSession, store, batch_id)
     return sink
 

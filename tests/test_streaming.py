@@ -156,3 +156,14 @@ def test_crowded_interval_is_cut_into_chunks(spark):
     first = got[0][0]
     assert {o: c for o, (_, c) in got.items() if o < 25} == {i: i // 10 for i in range(25)}
     assert got[100] == (first + 1, 0)
+
+
+def test_snapshots_do_not_change_the_window_table(spark, products, monkeypatch):
+    base = tempfile.mkdtemp(prefix="live-snap-")
+    topic = os.path.join(base, "topic")
+    _write_topic(topic, BATCHES)
+    monkeypatch.setattr(live, "SNAPSHOT_EVERY", 2)
+    _run(spark, topic, products, os.path.join(base, "store"), os.path.join(base, "ck"))
+    assert os.path.isdir(os.path.join(base, "store", "windows_snapshot"))
+    stored = live.current_windows(spark, os.path.join(base, "store"))
+    assert _rows(stored) == _rows(replay.replay_windows(_replay(spark, topic, products)))
