@@ -118,10 +118,9 @@ def refresh_rollups(spark: SparkSession, store: str, batch_id: int) -> None:
 
 
 def current_rollup(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A rollup as of its newest refresh."""
-    rows = spark.read.parquet(f"{store}/rollups/{name}")
-    newest = rows.agg(F.max("batch_id").alias("_b"))
-    return rows.join(newest, rows["batch_id"] == newest["_b"]).drop("batch_id", "_b")
+    """A rollup as of its newest refresh (only that version is read)."""
+    newest = _numbered_folders(f"{store}/rollups/{name}", "batch_id")[-1]
+    return spark.read.parquet(f"{store}/rollups/{name}/batch_id={newest}").drop("batch_id")
 
 
 def upsert_windows(store: str):
