@@ -51,14 +51,17 @@ def _reason(*cases: tuple[Column, str]) -> Column:
 
 # ---------------------------------------------------------------- uniqueness
 
-def resolve_email_claims(claims: DataFrame, holders: DataFrame, scratch: str) -> DataFrame:
+def resolve_email_claims(claims: DataFrame, holders: DataFrame, scratch: str,
+                         ends: DataFrame | None = None) -> DataFrame:
     """Which e-mail-changing requests are accepted, in request order.
 
     ``claims``: seq, owner, email -- requests that set the owner's address
     (null clears it), already past every other check.  ``holders``: owner,
     email -- the addresses held before the first request.  A claim of a
     non-null address is refused when another owner holds it at that moment;
-    refused claims change nothing.  Returns the seq of accepted claims.
+    refused claims change nothing.  ``ends`` (owner, end_seq), when given,
+    says when an owner was deleted: from then on it holds no address.
+    Returns the seq of accepted claims.
     """
     spark = claims.sparkSession
     claims.write.mode("overwrite").parquet(f"{scratch}/claims")
@@ -79,9 +82,14 @@ def resolve_email_claims(claims: DataFrame, holders: DataFrame, scratch: str) ->
         nxt = F.lead("from_seq").over(Window.partitionBy("owner").orderBy("from_seq"))
         changing = (start.join(moved, "owner", "left_semi").unionByName(acc)
                          .withColumn("to_seq", F.coalesce(nxt, F.lit(LATEST))))
-        segments = (fixed.unionByName(changing)
-                         .join(wanted, "email", "left_semi")
-                         .select("email", F.col("owner").alias("_holder"), "from_seq", "to_seq"))
+        segments = fixed.unionByName(changing).join(wanted, "email", "left_semi")
+        if ends is not None:
+            segments = (segments.join(ends, "owner", "left")
+                                .withColumn("to_seq", F.least("to_seq", F.coalesce(
+                                    "end_seq", F.lit(LATEST))))
+                                .drop("end_seq"))
+        segments = segments.select("email", F.col("owner").alias("_holder"), "from_seq",
+                                   "to_seq")
         hits = (claims.where(F.col("email").isNotNull())
                       .join(segments, "email")
                       .where((F.col("_holder") != F.col("owner"))
@@ -167,6 +175,19 @@ def insert_records(requests: DataFrame, customers: DataFrame, sellers: DataFrame
 
 # -------------------------------------------------------------------- patches
 
+def _alive_keys(keys: DataFrame, ends: DataFrame | None) -> DataFrame:
+    """Stored keys with the seq at which each was deleted (null when never)."""
+    if ends is None:
+        return keys.withColumn("end_seq", F.lit(None).cast("long"))
+    return keys.join(ends, "owner", "left")
+
+
+def _gone_after_end(joined: DataFrame) -> DataFrame:
+    """Treat a request after its target's deletion as addressing no stored record."""
+    gone = F.col("end_seq").isNotNull() & (F.col("seq") > F.col("end_seq"))
+    return joined.withColumn("owner", F.when(gone, F.lit(None)).otherwise(F.col("owner")))
+
+
 def _latest_present(df: DataFrame, key: str, fields: list[str], present: dict[str, Column]
                     ) -> DataFrame:
     """Per key, the value of each field from the last request where it counts."""
@@ -175,23 +196,25 @@ def _latest_present(df: DataFrame, key: str, fields: list[str], present: dict[st
     return df.groupBy(key).agg(*aggs)
 
 
-def patch_customers(requests: DataFrame, customers: DataFrame, scratch: str
-                    ) -> tuple[DataFrame, DataFrame]:
+def patch_customers(requests: DataFrame, customers: DataFrame, scratch: str,
+                    ends: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(customer table after all patches, outcome per patch).
 
     Only fields sent with a non-null value overwrite; a field cannot be
     cleared.  A patch is refused when its body is not an object
     ('invalid_body'), its target is not a stored customer ('not_found'), a
     field breaks the customer rules ('invalid'), or it sets an address that
-    another customer holds at that moment ('duplicate_email').
+    another customer holds at that moment ('duplicate_email').  ``ends``
+    (owner, end_seq) marks customers deleted by an earlier request: later
+    patches of them are 'not_found' and their address is free afterwards.
     """
     fields = ["first_name", "last_name", "email", "phone"]
     p = parsed_requests(requests, "customer", "patch")
     current = customers.select(*schemas.CUSTOMER_COLUMNS)
-    keys = current.select(F.col("customer_id").cast("string").alias("target_id"),
-                          F.col("customer_id").alias("owner"))
+    keys = _alive_keys(current.select(F.col("customer_id").cast("string").alias("target_id"),
+                                      F.col("customer_id").alias("owner")), ends)
     errors = record_errors(F.col("_v"), "customers", require=False)
-    typed = p.join(keys, "target_id", "left").select(
+    typed = _gone_after_end(p.join(keys, "target_id", "left")).select(
         "seq", "target_id", "owner", "body_ok",
         F.coalesce(F.size(errors) == 0, F.lit(False)).alias("_fields_ok"),
         *[J.get_string(F.col("_v"), f).alias(f) for f in fields])
@@ -203,7 +226,8 @@ def patch_customers(requests: DataFrame, customers: DataFrame, scratch: str
     ok = typed.where(F.col("_static").isNull())
     claims = ok.where(F.col("email").isNotNull()).select("seq", "owner", "email")
     accepted_claims = resolve_email_claims(
-        claims, current.select(F.col("customer_id").alias("owner"), "email"), f"{scratch}/email")
+        claims, current.select(F.col("customer_id").alias("owner"), "email"), f"{scratch}/email",
+        ends)
     blocked = claims.join(accepted_claims, "seq", "left_anti").select(
         "seq", F.lit(True).alias("_blocked"))
     outcome = (typed.join(blocked, "seq", "left")
@@ -222,8 +246,8 @@ def patch_customers(requests: DataFrame, customers: DataFrame, scratch: str
                                  *fields)
 
 
-def patch_sellers(requests: DataFrame, sellers: DataFrame, scratch: str
-                  ) -> tuple[DataFrame, DataFrame]:
+def patch_sellers(requests: DataFrame, sellers: DataFrame, scratch: str,
+                  ends: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(seller table after all patches, outcome per patch).
 
     Every field present in the body overwrites, a JSON null clearing it.  A
@@ -234,10 +258,10 @@ def patch_sellers(requests: DataFrame, sellers: DataFrame, scratch: str
     fields = ["name", "email", "phone", "address"]
     p = parsed_requests(requests, "seller", "patch")
     current = sellers.select(*schemas.SELLER_COLUMNS)
-    keys = current.select(F.col("seller_id").cast("string").alias("target_id"),
-                          F.col("seller_id").alias("owner"))
+    keys = _alive_keys(current.select(F.col("seller_id").cast("string").alias("target_id"),
+                                      F.col("seller_id").alias("owner")), ends)
     v = F.col("_v")
-    typed = p.join(keys, "target_id", "left").select(
+    typed = _gone_after_end(p.join(keys, "target_id", "left")).select(
         "seq", "target_id", "owner", "body_ok",
         *[J.is_present(v, f).alias(f"_has_{f}") for f in fields],
         *[J.get_text_any(v, f).alias(f) for f in fields])
@@ -250,7 +274,8 @@ def patch_sellers(requests: DataFrame, sellers: DataFrame, scratch: str
     ok = typed.where(F.col("_static").isNull())
     claims = ok.where("_has_email").select("seq", "owner", "email")
     accepted_claims = resolve_email_claims(
-        claims, current.select(F.col("seller_id").alias("owner"), "email"), f"{scratch}/email")
+        claims, current.select(F.col("seller_id").alias("owner"), "email"), f"{scratch}/email",
+        ends)
     blocked = claims.join(accepted_claims, "seq", "left_anti").select(
         "seq", F.lit(True).alias("_blocked"))
     outcome = (typed.join(blocked, "seq", "left")

@@ -177,11 +177,24 @@ def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
     requests = _stored(spark, s.requests, f"{work}/requests")
     inserted = _stored(spark, changes.insert_records(requests, s.customers, s.sellers, run_id,
                                                      f"{work}/insert"), f"{work}/inserted")
+    # Deletes depend only on which keys exist, so they are judged first; the
+    # patches then see each deletion at its place in the log.
+    first_deletes = _stored(spark, changes.delete_records(
+        requests, s.customers, s.sellers, s.products, s.purchases)["outcome"],
+        f"{work}/deletes_first")
+
+    def ends(entity: str) -> DataFrame:
+        return (first_deletes.where(F.col("accepted") & (F.col("entity") == entity))
+                .select(F.col("target_id").try_cast("bigint").alias("owner"),
+                        F.col("seq").alias("end_seq")))
+
     customers, cust_outcome = changes.patch_customers(requests, s.customers,
-                                                      f"{work}/patch_customers")
+                                                      f"{work}/patch_customers",
+                                                      ends("customer"))
     customers = _stored(spark, customers, f"{work}/customers")
     cust_outcome = _stored(spark, cust_outcome, f"{work}/customer_patches")
-    sellers, sell_outcome = changes.patch_sellers(requests, s.sellers, f"{work}/patch_sellers")
+    sellers, sell_outcome = changes.patch_sellers(requests, s.sellers, f"{work}/patch_sellers",
+                                                  ends("seller"))
     sellers = _stored(spark, sellers, f"{work}/sellers")
     sell_outcome = _stored(spark, sell_outcome, f"{work}/seller_patches")
     products, repl_outcome = changes.replace_products(requests, s.products)

@@ -58,10 +58,19 @@ def requests(con, entity, action):
                           WHERE entity = '{entity}' AND action = '{action}' ORDER BY seq""").fetchall()
 
 
-def patch_customers(root):
+def patch_customers(root, with_deletes=False):
     con = duck(root)
     cur = current_customers(con)
-    for seq, target, body, _ in requests(con, "customer", "patch"):
+    actions = "('patch', 'delete')" if with_deletes else "('patch')"
+    log = con.execute(f"""SELECT seq, target_id, body, action FROM change_requests
+                          WHERE entity = 'customer' AND action IN {actions}
+                          ORDER BY seq""").fetchall()
+    for seq, target, body, action in log:
+        if action == "delete":
+            ids = {str(k): k for k in cur}
+            if target in ids:
+                del cur[ids[target]]
+            continue
         v = _obj(body)
         if v is None:
             continue

@@ -37,3 +37,17 @@ def test_replay_outcomes_and_events(spark, sf001):
     assert tables["sellers"].select("seller_id").distinct().count() == tables["sellers"].count()
     assert tables["products"].select("product_id").distinct().count() == \
         tables["products"].count()
+
+
+def test_replay_patches_see_earlier_deletes(spark, sf001):
+    from tests import bruteforce
+
+    want = bruteforce.patch_customers(sf001, with_deletes=True)
+    out = changes.replay_request_log(spark, sf001, out=tempfile.mkdtemp(prefix="log-"))
+    stored = set(bruteforce.current_customers(bruteforce.duck(sf001)))
+    got = {r["customer_id"]: r.asDict() for r in out["customers"].collect()
+           if r["customer_id"] in stored}
+    assert set(got) == set(want)
+    for cid, row in want.items():
+        for f in ("first_name", "last_name", "email", "phone"):
+            assert got[cid][f] == row[f], (cid, f)
