@@ -167,3 +167,26 @@ def test_snapshots_do_not_change_the_window_table(spark, products, monkeypatch):
     assert os.path.isdir(os.path.join(base, "store", "windows_snapshot"))
     stored = live.current_windows(spark, os.path.join(base, "store"))
     assert _rows(stored) == _rows(replay.replay_windows(_replay(spark, topic, products)))
+
+
+def test_only_committed_stream_files_are_promoted(spark):
+    import shutil
+
+    from basketry.sources import files
+
+    base = tempfile.mkdtemp(prefix="commit-")
+    topic = os.path.join(base, "topic")
+    _write_topic(topic, BATCHES)
+    raw = os.path.join(base, "raw")
+    landing.drain_topic(spark, read_topic(spark, topic), raw, os.path.join(base, "rejects"),
+                        os.path.join(base, "ck"))
+    committed = files.list_parquet_files(spark, raw)
+    assert committed
+    # A file the sink never committed, as a half-finished write would leave.
+    stray = os.path.join(raw, "part-99999-unfinished.parquet")
+    shutil.copy(committed[0].replace("file:", ""), stray)
+    assert files.list_parquet_files(spark, raw) == committed
+    verdicts = {r["path"]: r["verdict"] for r in files.validate_files(
+        spark, raw, ["customer_id", "product_id"]).collect()}
+    assert "part-99999-unfinished.parquet" not in verdicts
+    assert set(verdicts.values()) == {"valid"}
