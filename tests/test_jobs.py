@@ -77,3 +77,19 @@ def test_run_daily_goes_on_with_missing_entities(spark, sf001):
     with pytest.raises(RuntimeError):
         jobs.run_daily(spark, tempfile.mkdtemp(prefix="empty-"),
                        lake=tempfile.mkdtemp(prefix="daily-"))
+
+
+def test_land_products_adds_one_file_per_request_each_time(spark, sf001):
+    import glob
+
+    lake = tempfile.mkdtemp(prefix="products-")
+    once = stores.land_products(spark, sf001, lake=lake).count()
+    conformed = ingest.conform_products(spark, sf001)
+    requests = conformed.select("request_id").distinct().count()
+    assert once == conformed.count()
+    files_once = glob.glob(os.path.join(lake, "raw", "products", "load=*", "*.parquet"))
+    assert len(files_once) == requests
+    twice = stores.land_products(spark, sf001, lake=lake).count()
+    assert twice == 2 * once
+    files_twice = glob.glob(os.path.join(lake, "raw", "products", "load=*", "*.parquet"))
+    assert set(files_once) < set(files_twice) and len(files_twice) == 2 * requests
