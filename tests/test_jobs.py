@@ -93,3 +93,27 @@ def test_land_products_adds_one_file_per_request_each_time(spark, sf001):
     assert twice == 2 * once
     files_twice = glob.glob(os.path.join(lake, "raw", "products", "load=*", "*.parquet"))
     assert set(files_once) < set(files_twice) and len(files_twice) == 2 * requests
+
+
+def test_published_events_round_trip(spark, sf001):
+    import datetime as dt
+    import json
+
+    rows = batch.clean_purchases(spark, sf001).collect()
+    messages = stores.publish_events(spark, sf001).collect()
+    assert len(messages) == len(rows) and {m["topic"] for m in messages} == {"purchases"}
+
+    def key(d):
+        return tuple(str(d[k]) for k in ("id", "customer_id", "product_id", "seller_id",
+                                         "quantity", "price_at_time", "purchased_at"))
+
+    got = sorted(key(json.loads(m["value"])) for m in messages)
+    want = sorted(key({"id": r["purchase_id"], "customer_id": r["customer_id"],
+                       "product_id": r["product_id"], "seller_id": r["seller_id"],
+                       "quantity": r["quantity"], "price_at_time": r["price_at_time"],
+                       "purchased_at": r["purchased_at"].replace(tzinfo=dt.timezone.utc)
+                       .isoformat(timespec="microseconds")}) for r in rows)
+    assert got == want
+    assert all(set(json.loads(m["value"])) == {"id", "customer_id", "product_id", "seller_id",
+                                              "quantity", "price_at_time", "purchased_at"}
+               for m in messages)
