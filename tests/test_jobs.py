@@ -117,3 +117,14 @@ def test_published_events_round_trip(spark, sf001):
     assert all(set(json.loads(m["value"])) == {"id", "customer_id", "product_id", "seller_id",
                                               "quantity", "price_at_time", "purchased_at"}
                for m in messages)
+
+
+def test_empty_customer_table_exports_nothing(spark):
+    import datetime as dt
+
+    from basketry import schemas
+
+    empty = spark.createDataFrame([], schemas.CUSTOMER_EXPORTS).select(*schemas.CUSTOMER_COLUMNS)
+    target = os.path.join(tempfile.mkdtemp(prefix="export-empty-"), "customers")
+    assert stores.export_snapshot(empty, target, dt.datetime(2027, 1, 5)) is False
+    assert not os.path.exists(target)
