@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_pieces, language_model, packing, quality, secrets, shingle_join, token_files, toxicity
+from basketry.llm import byte_pieces, language_model, packing, quality, repeats, secrets, shingle_join, token_files, toxicity
 from basketry.llm.staging import in_training
 from basketry.session import new_run_dir
 from basketry.sources.tables import table_path
@@ -41,6 +41,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rate")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without bytes covered by earlier strings of 100 bytes."""
+    return repeats.digest_remains(read(spark, folder, "documents"))
+
+
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents connected by similar sets of five-word shingles."""
     return shingle_join.similar_components(read(spark, folder, "documents"))
