@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_pieces, language_model, packing, quality, repeats, secrets, shingle_join, token_files, toxicity
+from basketry.llm import byte_pieces, embedding_forest, language_model, packing, quality, repeats, secrets, shingle_join, token_files, toxicity
 from basketry.llm.staging import in_training
 from basketry.session import new_run_dir
 from basketry.sources.tables import table_path
@@ -21,6 +21,11 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, component and verdict of every embedding."""
+    return embedding_forest.link_embeddings(read(spark, folder, "embeddings"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of the ids."""
     docs = read(spark, folder, "documents")

@@ -245,6 +245,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return joined.withColumn(text, F.pandas_udf(clean, "string")(text, "_repeats")).select(docs.columns)
 
 
+def with_length(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
+    """``docs`` with the length column, if it has one, brought up to date."""
+    return docs.withColumn(length, F.length(text).cast(docs.schema[length].dataType)) if length in docs.columns else docs
+
+
 def digest_remains(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Sizes, removed spans and the SHA-256 of what stays of every document."""
     texts, repeats = removed_runs(docs, key, text)
