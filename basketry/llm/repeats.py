@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.staging import bounded_batches, groups_for, stage
+from basketry.llm.staging import bounded_batches, groups_for, small_side, stage
 from basketry.llm.suffixes import suffix_array
 from basketry.llm.wordhash import _powers, mix, slices
 
@@ -32,7 +32,7 @@ WINDOW = 100
 #: Bytes of the hashes that windows choose from, a power of two.
 SAMPLE = 32
 #: Text bytes whose runs meet in one group, and bytes of text sorted in one task.
-GROUP_BYTES, SORT_BYTES = 64 << 20, 1 << 20
+GROUP_BYTES, SORT_BYTES = 16 << 20, 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _TABLE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD)) | np.uint64(1)
@@ -175,6 +175,7 @@ def repeated_windows(texts: list[bytes], places: list[tuple[int, int]]) -> list[
 def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     """Repeats among runs of different texts that share a hash."""
     listed = open_runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("hub", "start", "windows"))).alias("runs"))
+    listed = small_side(stage(listed, "open-runs"), F.size("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,21 +204,29 @@ def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     return pieces.withColumn("task", task).groupBy("task").applyInPandas(sort, "doc_id long, start long, windows long")
 
 
-def removed_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Texts, and per document the repeated windows as ``repeats``: an array of start and count."""
+def removed_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Texts, and the byte ranges to remove, ``removed``, of every document that has any."""
     bounded_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("_text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()[0]
     found = stage(find_runs(texts, groups_for(size, GROUP_BYTES)), "window-runs")
     open_runs = found.filter("hub IS NOT NULL").dropDuplicates(["doc_id", "start"])
     repeats = found.filter("hub IS NULL").drop("hub").unionByName(compare_runs(texts, open_runs))
-    return texts, repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("repeats"))
+    listed = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("runs"))
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "removed": [
+                [{"start": a, "end": b} for a, b in spans(runs)] for runs in batch["runs"]]})
+
+    removed = stage(listed.mapInPandas(join, "doc_id long, removed array<struct<start: long, end: long>>"), "removed-spans")
+    return texts, small_side(removed, F.size("removed"))
 
 
-def spans(repeats) -> list[tuple[int, int]]:
-    """Byte ranges covered by sorted repeated windows."""
+def spans(runs) -> list[tuple[int, int]]:
+    """Byte ranges covered by sorted runs of windows."""
     out: list[tuple[int, int]] = []
-    for run in () if repeats is None else repeats:
+    for run in runs:
         start, end = run["start"], run["start"] + run["windows"] + WINDOW - 1
         if out and start <= out[-1][1]:
             out[-1] = out[-1][0], max(end, out[-1][1])
@@ -226,21 +235,21 @@ def spans(repeats) -> list[tuple[int, int]]:
     return out
 
 
-def kept_bytes(data: bytes, removed: list[tuple[int, int]]) -> bytes:
-    bounds = [0, *(x for span in removed for x in span), len(data)]
+def kept_bytes(data: bytes, removed) -> bytes:
+    bounds = [0, *(x for span in removed for x in (span["start"], span["end"])), len(data)]
     return b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; characters cut in half at an edge go."""
-    _, repeats = removed_runs(docs, key, text)
+    _, repeats = removed_spans(docs, key, text)
 
     def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, found in batches:
-            yield pd.Series([t if r is None else kept_bytes(t.encode(), spans(r)).decode(errors="ignore")
+            yield pd.Series([t if r is None else kept_bytes(t.encode(), r).decode(errors="ignore")
                              for t, r in zip(texts, found)], dtype=object)
 
-    repeats = repeats.withColumnRenamed("doc_id", "_repeats_of").withColumnRenamed("repeats", "_repeats")
+    repeats = repeats.withColumnRenamed("doc_id", "_repeats_of").withColumnRenamed("removed", "_repeats")
     joined = docs.join(repeats, docs[key] == repeats["_repeats_of"], "left")
     return joined.withColumn(text, F.pandas_udf(clean, "string")(text, "_repeats")).select(docs.columns)
 
@@ -252,14 +261,14 @@ def with_length(docs: DataFrame, text: str = "text", length: str = "n_chars") ->
 
 def digest_remains(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Sizes, removed spans and the SHA-256 of what stays of every document."""
-    texts, repeats = removed_runs(docs, key, text)
+    texts, repeats = removed_spans(docs, key, text)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, value, found in zip(batch["doc_id"], batch["_text"], batch["repeats"]):
-                data, removed = (value or "").encode(), spans(found)
-                rows.append((doc_id, len(data), sum(b - a for a, b in removed), len(removed),
+            for doc_id, value, removed in zip(batch["doc_id"], batch["_text"], batch["removed"]):
+                data, removed = (value or "").encode(), () if removed is None else removed
+                rows.append((doc_id, len(data), sum(span["end"] - span["start"] for span in removed), len(removed),
                              hashlib.sha256(kept_bytes(data, removed)).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
-from basketry.llm.staging import bounded_batches, groups_for, stage
+from basketry.llm.staging import bounded_batches, groups_for, small_side, stage
 from basketry.llm.wordhash import WordHasher, mix, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -173,7 +173,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
 
 def compare(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all similar documents within ``clusters (id, component)``."""
-    members = stage(texts.join(clusters, texts["doc_id"] == clusters["id"]).select("doc_id", "component", "_text"), "clusters")
+    members = stage(texts.join(small_side(clusters), texts["doc_id"] == clusters["id"]).select("doc_id", "component", "_text"), "clusters")
     sizes = members.groupBy("component").agg(F.sum(F.length("_text")).alias("_chars"))
     total = sizes.agg(F.coalesce(F.sum("_chars"), F.lit(0))).first()[0]
     blocks = F.ceil(F.col("_chars") / GROUP_CHARS).cast("int")

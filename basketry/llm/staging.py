@@ -28,6 +28,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, entries=F.lit(1), most: int = 4_000_000) -> DataFrame:
+    """A stored table marked for broadcast if its ``entries`` add up to few enough; else as it is, to be shuffled.
+
+    Joining documents to a small table then leaves their texts where they are.
+    """
+    total = df.agg(F.coalesce(F.sum(entries), F.lit(0))).first()[0]
+    return F.broadcast(df) if total <= most else df
+
+
 def groups_for(total: int, each: int) -> int:
     """Number of groups of about ``each`` items; it grows with the input."""
     return max(1, -(-int(total) // each))
