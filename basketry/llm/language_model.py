@@ -39,6 +39,8 @@ FEATURES = 1 << 13
 ROUNDS, RATE, STEP_WORDS = 2, 0.5, 8192
 #: Text bytes whose distinct words meet in one group.
 GROUP_BYTES = 48 << 20
+#: Characters of text read at a time.
+SLICE_CHARS = 1 << 20
 #: Weight rows averaged together, and groups that average first when tasks are many.
 SLAB, FANOUT = 256, 64
 
@@ -102,7 +104,7 @@ def train(texts: DataFrame) -> np.ndarray:
             own, squares, reader, seen = start.value.copy(), np.zeros((FEATURES, CLASSES), np.float32), Reader(), 0
             for batch in batches:
                 listed = batch["_text"].tolist()
-                for a, b in slices(listed):
+                for a, b in slices(listed, SLICE_CHARS):
                     ids, bounds = reader(listed[a:b])
                     rows, classes, seen = features(ids, bounds), (ids & END).astype(np.int64), seen + len(ids)
                     for first in range(0, len(ids), STEP_WORDS):
@@ -141,7 +143,7 @@ def count_words(texts: DataFrame, groups: int) -> DataFrame:
         cuts = np.array([i * 2**64 // groups for i in range(1, groups)], np.uint64)
         for batch in batches:
             listed, learn, keys = batch["_text"].tolist(), batch["learn"].to_numpy(), batch["doc_id"].to_numpy("<i8")
-            for a, b in slices(listed):
+            for a, b in slices(listed, SLICE_CHARS):
                 ids, bounds = reader(listed[a:b])
                 order = np.argsort(ids, kind="stable")
                 word, doc = ids[order], np.repeat(np.arange(b - a, dtype="<u4"), np.diff(bounds))[order]
@@ -151,7 +153,8 @@ def count_words(texts: DataFrame, groups: int) -> DataFrame:
                 word, doc, first = word[pair], doc[pair], np.flatnonzero(new[pair])
                 marks = _text_marks(ids, bounds)
                 at = np.concatenate([[0], np.searchsorted(word, cuts), [len(word)]])
-                for part in range(groups):
+                # Groups without words get nothing; the first one always brings the documents' ids.
+                for part in np.append(0, np.flatnonzero(np.diff(at[1:])) + 1).tolist():
                     low, high = at[part], at[part + 1]
                     heads = first[np.searchsorted(first, low):np.searchsorted(first, high)]
                     yield pd.DataFrame([(
@@ -211,7 +214,7 @@ def score_documents(docs: DataFrame, learn_from, key: str = "doc_id", text: str
         own, reader = shared.value, Reader()
         for batch in batches:
             listed = batch["_text"].tolist()
-            for a, b in slices(listed):
+            for a, b in slices(listed, SLICE_CHARS):
                 ids, bounds = reader(listed[a:b])
                 rows, classes = features(ids, bounds), (ids & END).astype(np.int64)
                 logs = np.concatenate([log_classes(own, rows[:, i:i + STEP_WORDS])[np.arange(len(classes[i:i + STEP_WORDS])), classes[i:i + STEP_WORDS]]

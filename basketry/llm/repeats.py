@@ -24,13 +24,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.staging import bounded_batches, groups_for, small_side, stage
+from basketry.llm.staging import bounded_batches, deal, groups_for, small_side, stage
 from basketry.llm.suffixes import suffix_array
 from basketry.llm.wordhash import _powers, mix, slices
 
 WINDOW = 100
 #: Bytes of the hashes that windows choose from, a power of two.
 SAMPLE = 32
+#: Characters of text hashed at a time.
+SLICE_CHARS = 1 << 19
 #: Text bytes whose runs meet in one group, and bytes of text sorted in one task.
 GROUP_BYTES, SORT_BYTES = 16 << 20, 1 << 20
 
@@ -101,15 +103,14 @@ def find_runs(texts: DataFrame, groups: int) -> DataFrame:
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = Runs()
         for batch in batches:
-            ids, listed = batch["doc_id"].to_numpy("<i8"), batch["_text"].tolist()
-            for a, b in slices(listed):
+            ids, listed, found = batch["doc_id"].to_numpy("<i8"), batch["_text"].tolist(), []
+            for a, b in slices(listed, SLICE_CHARS):
                 text, start, windows, least, marks, inner = runs([(t or "").encode() for t in listed[a:b]])
-                part = ((least >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                at = np.searchsorted(part[order], np.arange(groups + 1))
-                cut = lambda x: [x[order[i:j]].tobytes() for i, j in zip(at[:-1], at[1:])]
-                yield pd.DataFrame({"part": np.arange(groups), "hashes": cut(least), "marks": cut(marks), "docs": cut(ids[a:b][text]),
-                                    "starts": cut(start.astype("<u4")), "windows": cut((windows << 1 | inner).astype("<u4"))})
+                found.append((mix(least), marks, ids[a:b][text], start.astype("<u4"), (windows << 1 | inner).astype("<u4")))
+            # Smallest hashes are small numbers: mixed again, they spread over all groups.
+            columns = [np.concatenate(x) for x in zip(*found)]
+            if columns:
+                yield deal(columns[0], groups, dict(zip(("hashes", "marks", "docs", "starts", "windows"), columns)))
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
         least, marks, docs, start, windows = (np.concatenate([np.frombuffer(x, kind) for x in group[name]]) for name, kind in (
@@ -175,7 +176,7 @@ def repeated_windows(texts: list[bytes], places: list[tuple[int, int]]) -> list[
 def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     """Repeats among runs of different texts that share a hash."""
     listed = open_runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("hub", "start", "windows"))).alias("runs"))
-    listed = small_side(stage(listed, "open-runs"), F.size("runs"))
+    listed = small_side(stage(listed, "open-runs"), "size(runs)")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -220,7 +221,7 @@ def removed_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> t
                 [{"start": a, "end": b} for a, b in spans(runs)] for runs in batch["runs"]]})
 
     removed = stage(listed.mapInPandas(join, "doc_id long, removed array<struct<start: long, end: long>>"), "removed-spans")
-    return texts, small_side(removed, F.size("removed"))
+    return texts, small_side(removed, "size(removed)")
 
 
 def spans(runs) -> list[tuple[int, int]]:

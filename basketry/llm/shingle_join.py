@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
-from basketry.llm.staging import bounded_batches, groups_for, small_side, stage
+from basketry.llm.staging import bounded_batches, deal, groups_for, small_side, stage
 from basketry.llm.wordhash import WordHasher, mix, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -130,11 +130,7 @@ def shared_keys(texts: DataFrame, longest: int, groups: int) -> DataFrame:
                         levels.append(np.full(len(values), spare << BAND_BITS | band, "<u4"))
             if keys:
                 keys, docs, levels = map(np.concatenate, (keys, docs, levels))
-                part = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                at = np.searchsorted(part[order], np.arange(groups + 1))
-                cut = lambda x: [x[order[a:b]].tobytes() for a, b in zip(at[:-1], at[1:])]
-                yield pd.DataFrame({"part": np.arange(groups), "keys": cut(keys.astype("<u4")), "docs": cut(docs), "level": cut(levels)})
+                yield deal(keys, groups, {"keys": keys.astype("<u4"), "docs": docs, "level": levels})
 
     def repeated(group: pd.DataFrame) -> pd.DataFrame:
         keys, docs, level = (np.concatenate([np.frombuffer(x, kind) for x in group[name]])

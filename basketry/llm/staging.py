@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, entries=F.lit(1), most: int = 4_000_000) -> DataFrame:
+def small_side(df: DataFrame, entries: str = "1", most: int = 4_000_000) -> DataFrame:
     """A stored table marked for broadcast if its ``entries`` add up to few enough; else as it is, to be shuffled.
 
     Joining documents to a small table then leaves their texts where they are.
     """
-    total = df.agg(F.coalesce(F.sum(entries), F.lit(0))).first()[0]
+    total = df.agg(F.expr(f"coalesce(sum({entries}), 0)")).first()[0]
     return F.broadcast(df) if total <= most else df
 
 
@@ -45,3 +47,14 @@ def groups_for(total: int, each: int) -> int:
 def in_training(doc_id: str, modulus: int, held_out: int = 2):
     """Whether a document may be learned from: crc32 of its id as text, modulo ``modulus``, is not ``held_out``."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(modulus)) != held_out
+
+
+def deal(hashes: np.ndarray, groups: int, columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Packed columns by group, ``part``; equal 64-bit hashes get the same group, and empty groups no row."""
+    part = ((hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    first = np.flatnonzero(np.concatenate([part[:1] >= 0, part[1:] != part[:-1]]))
+    last = np.append(first[1:], len(part))
+    return pd.DataFrame({"part": part[first], **{name: [x.tobytes() for x in map(values[order].__getitem__, map(slice, first, last))]
+                                                 for name, values in columns.items()}})
