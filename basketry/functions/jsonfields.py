@@ -92,9 +92,13 @@ def get_id_text(v: Column, name: str) -> Column:
     return F.when((t == "STRING") | is_integer_type(t), F.try_variant_get(v, f"$.{name}", "string"))
 
 
+# A whole date, then maybe a time of day and an offset: a bare time would be read as today's.
+ISO_TIME = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?\z"
+
+
 def parse_iso_time(text: Column) -> Column:
-    """ISO-8601 text to TIMESTAMP; with no offset the text is UTC (session zone UTC)."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text to TIMESTAMP, null for anything else; with no offset the text is UTC (session zone UTC)."""
+    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(text))
 
 
 def get_timestamp(v: Column, name: str) -> Column:

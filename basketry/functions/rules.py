@@ -21,7 +21,8 @@ from basketry.functions import jsonfields as J
 
 # Valid e-mail: exactly one '@', no white space, a non-empty local part and a
 # dot with text on both sides somewhere in the domain.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# White space is any Unicode white space, a trailing line break included.
+EMAIL_PATTERN = r"(?U)\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 # Longest text each customer column accepts.
 CUSTOMER_LENGTHS = {"first_name": 100, "last_name": 100, "email": 255, "phone": 20}

@@ -11,7 +11,7 @@ import re
 
 from tests.compare import duck
 
-EMAIL = re.compile(r"^[^@\s]+@[^@\s]+\.[^@\s]+$", re.ASCII)
+EMAIL = re.compile(r"[^@\s]+@[^@\s]+\.[^@\s]+\Z")
 LENGTHS = {"first_name": 100, "last_name": 100, "email": 255, "phone": 20}
 
 
