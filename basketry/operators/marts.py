@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.money import money_avg, money_product, money_sum, to_double
+from basketry.functions.money import money_avg, money_sum, revenue_sum
 from basketry.functions.timeparts import utc_date, utc_month_text
 
 
@@ -28,8 +28,7 @@ def category_sales(joined: DataFrame) -> DataFrame:
 def category_sales_weighted(joined: DataFrame) -> DataFrame:
     """Per category: quantity-weighted revenue, purchase count and items."""
     return joined.groupBy("category").agg(
-        to_double(F.sum(money_product(F.col("price_at_time"), F.col("quantity")))
-                  ).alias("total_revenue"),
+        revenue_sum(F.col("price_at_time"), F.col("quantity")).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_sales"),
         F.sum(F.col("quantity").cast("long")).alias("total_items"))
 
@@ -56,8 +55,7 @@ def _stats(df: DataFrame, key) -> DataFrame:
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("total_purchases"),
         F.sum(F.col("quantity").cast("long")).alias("total_items"),
-        to_double(F.sum(money_product(F.col("price_at_time"), F.col("quantity")))
-                  ).alias("total_revenue"),
+        revenue_sum(F.col("price_at_time"), F.col("quantity")).alias("total_revenue"),
         money_avg(F.col("price_at_time")).alias("avg_price"))
 
 

@@ -26,6 +26,10 @@ from basketry.streaming.sources import read_topic
 
 RFM_AS_OF = dt.date(2027, 1, 1)
 
+# Columns a file needs to reach STAGE.
+CUSTOMER_REQUIRED = ["customer_id", "first_name", "last_name", "email"]
+PURCHASE_REQUIRED = ["customer_id", "product_id", "seller_id", "quantity", "price_at_time", "purchased_at"]
+
 # A file-based purchase topic written by the ingest job: the broker's columns
 # plus the bulk request each message came from.
 TOPIC_SCHEMA = T.StructType(schemas.PURCHASE_MESSAGES.fields
@@ -48,14 +52,9 @@ def build_marts(spark: SparkSession, purchases: DataFrame, snapshots: DataFrame,
     once for the three of them.
     """
     cur = f"{lake}/curated"
-    sinks.overwrite_partitions(clean.clean_purchases(purchases), f"{cur}/purchases",
-                               F.col("purchase_date"), "date_key")
-    sinks.replace_table(clean.clean_products(snapshots)
-                        .withColumn("category_key", sinks.text_key(F.col("category"))),
-                        f"{cur}/products", ["category_key"])
-    sinks.replace_table(clean.clean_customers(exports)
-                        .withColumn("created_month", F.date_format("created_at", "yyyy-MM")),
-                        f"{cur}/customers", ["created_month"])
+    stores.store_purchases(clean.clean_purchases(purchases), f"{cur}/purchases")
+    stores.store_products(clean.clean_products(snapshots), f"{cur}/products")
+    stores.store_customers(clean.clean_customers(exports), f"{cur}/customers")
     curated_purchases = spark.read.parquet(f"{cur}/purchases").select(*schemas.PURCHASE_COLUMNS)
     curated_products = spark.read.parquet(f"{cur}/products").select(*schemas.PRODUCT_COLUMNS)
     joined = enrich.join_products(curated_purchases, curated_products).persist(
@@ -79,12 +78,31 @@ def run_marts(spark: SparkSession, root: str, lake: str | None = None) -> DataFr
 # -------------------------------------------------------------------- daily
 
 def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    from pyarrow import fs
-
-    filesystem, p = fs.FileSystem.from_uri(path)
-    if filesystem.get_file_info(p).type == fs.FileType.NotFound:
+    """The table at ``path`` without folder keys that its schema does not name."""
+    if not files.exists(path):
         return None
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def land_once(source: DataFrame, raw: str) -> None:
+    """Write a stored table as one load under ``raw``, unless the same files have landed before."""
+    seen = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    mark = seen.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*seen.columns)), F.lit(0)))).first()[0]
+    load = f"{raw}/load={mark}"
+    if not files.exists(f"{load}/_SUCCESS"):
+        source.write.mode("overwrite").parquet(load)
+
+
+def stage_customers(spark: SparkSession, lake: str, as_of: dt.datetime) -> None:
+    """Replace the month's customers in STAGE by its export, if every file of that is valid."""
+    raw = f"{lake}/raw/customers"
+    month = f"export_year={as_of.year}/export_month={as_of.month}/"
+    files.validate_files(spark, raw, CUSTOMER_REQUIRED).write.mode("overwrite").parquet(f"{lake}/verdicts/customers")
+    judged = spark.read.parquet(f"{lake}/verdicts/customers").where(F.col("path").startswith(month))
+    if judged.where("verdict != 'valid'").isEmpty():
+        exported = stores.read_exports(spark, raw).where(
+            (F.col("export_year") == as_of.year) & (F.col("export_month") == as_of.month))
+        stores.export_snapshot(exported, f"{lake}/stage/customers", as_of)
 
 
 def run_daily(spark: SparkSession, root: str, lake: str | None = None,
@@ -94,9 +112,10 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
     1. Export the customer table under the current year and month.
     2. Land the product load as a new RAW file.
     3. Drain unread purchase messages into RAW (checkpointed).
-    4. Give each landed purchase and product file a verdict; copy valid ones to STAGE.
+    4. Give each landed file a verdict, kept under ``verdicts``; valid ones go to STAGE.
     5. Reload the daily and monthly statistics marts from STAGE purchases
        (uncleaned) and replace the fact table partitioned by year, month, day.
+    Source files that landed before are not landed again, so a rerun adds nothing.
     A missing entity is skipped; the job stops only when all three are missing.
     Returns the daily statistics mart.
     """
@@ -113,21 +132,20 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
         raise RuntimeError(f"no customers, products or purchases to land under {root}")
 
     if exports is not None:
-        stores.export_snapshot(clean.current_customers(exports), f"{raw}/customers", as_of)
+        if stores.export_snapshot(clean.current_customers(exports), f"{raw}/customers", as_of):
+            stage_customers(spark, lake, as_of)
     entities = []
     if snapshots is not None:
-        snapshots.write.mode("append").parquet(f"{raw}/products")
+        land_once(snapshots, f"{raw}/products")
         entities.append(("products", files.PRODUCT_REQUIRED))
-    purchase_required = ["customer_id", "product_id", "quantity", "price_at_time",
-                         "purchased_at"]
     if purchases is not None:
-        purchases.write.mode("append").parquet(f"{raw}/purchases")
-        entities.append(("purchases", purchase_required))
+        land_once(purchases, f"{raw}/purchases")
+        entities.append(("purchases", PURCHASE_REQUIRED))
     if messages is not None:
         stream = read_topic(spark, root, glob="purchase_messages.parquet")
         landing.drain_topic(spark, stream, f"{raw}/purchases_stream", f"{raw}/rejects",
                             f"{lake}/_checkpoints/landing")
-        entities.append(("purchases_stream", purchase_required))
+        entities.append(("purchases_stream", PURCHASE_REQUIRED))
 
     for entity, required in entities:
         verdicts = files.validate_files(spark, f"{raw}/{entity}", required)

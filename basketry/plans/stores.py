@@ -20,6 +20,7 @@ from basketry.operators import bulk, clean, events, windows
 from basketry.plans import batch, live
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources import sinks
+from basketry.sources.messages import rejected_messages
 from basketry.sources.tables import Tables, table_path
 from basketry.streaming import landing
 from basketry.streaming.sources import read_topic
@@ -34,6 +35,66 @@ def _lake(spark: SparkSession, lake: str | None, name: str) -> str:
     return lake or new_run_dir(spark, name)
 
 
+def read_back(df: DataFrame, path: str) -> DataFrame:
+    """The stored table at ``path`` with the columns of ``df``."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def store_purchases(purchases: DataFrame, path: str) -> None:
+    """Replace the dates present in ``purchases``; other dates stay."""
+    sinks.overwrite_partitions(purchases, path, F.col("purchase_date"), "date_key")
+
+
+def store_products(products: DataFrame, path: str) -> None:
+    sinks.replace_table(products.withColumn("category_key", sinks.text_key(F.col("category"))),
+                        path, ["category_key"])
+
+
+def store_customers(customers: DataFrame, path: str) -> None:
+    sinks.replace_table(customers.withColumn("created_month", F.date_format("created_at", "yyyy-MM")),
+                        path, ["created_month"])
+
+
+def clean_purchases(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Write the curated purchases by date."""
+    path = f"{_lake(spark, lake, 'clean_purchases')}/curated/purchases"
+    purchases = batch.clean_purchases(spark, root)
+    store_purchases(purchases, path)
+    return read_back(purchases, path)
+
+
+def clean_products(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Write the curated products by category."""
+    path = f"{_lake(spark, lake, 'clean_products')}/curated/products"
+    products = batch.clean_products(spark, root)
+    store_products(products, path)
+    return read_back(products, path)
+
+
+def clean_customers(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Write the curated customers by the month they were created."""
+    path = f"{_lake(spark, lake, 'clean_customers')}/curated/customers"
+    customers = batch.clean_customers(spark, root)
+    store_customers(customers, path)
+    return read_back(customers, path)
+
+
+def purchase_facts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Replace the fact table, partitioned by year, month and day."""
+    path = f"{_lake(spark, lake, 'purchase_facts')}/facts/purchases"
+    facts = batch.purchase_facts(spark, root)
+    sinks.replace_table(facts, path, ["year", "month", "day"])
+    return read_back(facts, path)
+
+
+def decode_purchases(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Every topic message decoded; delete markers and malformed ones also go to ``rejects``."""
+    lake = _lake(spark, lake, "decode_purchases")
+    rejected_messages(Tables(spark, root).purchase_messages).write.mode("overwrite").parquet(
+        f"{lake}/rejects/purchase_messages")
+    return live.decode_purchases(spark, root)
+
+
 def land_purchase_stream(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Drain the topic into RAW purchases; a second run adds nothing."""
     lake = _lake(spark, lake, "land_purchase_stream")
@@ -136,8 +197,12 @@ def publish(messages: DataFrame, *, kafka: dict | None = None, folder: str | Non
         messages.write.mode("append").parquet(folder)
 
 
-def publish_events(spark: SparkSession, root: str) -> DataFrame:
-    return purchase_messages_out(batch.clean_purchases(spark, root))
+def publish_events(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Send the clean purchases to a file topic; returns the messages on it."""
+    topic = f"{_lake(spark, lake, 'publish_events')}/topics/purchases"
+    messages = purchase_messages_out(batch.clean_purchases(spark, root))
+    publish(messages, folder=topic)
+    return read_back(messages, topic)
 
 
 def readable_size(bytes_col) -> F.Column:

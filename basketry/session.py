@@ -39,9 +39,11 @@ def build_session(master: str | None = None, app_name: str = "basketry",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All dates, hours and ISO texts without an offset are read as UTC."""
+    """Dates, hours and ISO texts without an offset are read as UTC, and JSON objects may repeat keys."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A JSON object may repeat a key; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_root(spark: SparkSession) -> str:

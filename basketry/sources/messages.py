@@ -48,9 +48,15 @@ def decode_purchases(messages: DataFrame, keep: list[str] | None = None) -> Data
     text = F.col("value").cast("string")
     if not messages.isStreaming:
         messages = spread_for_cpu(messages)
-    parsed = messages.select("msg_offset", *keep, text.alias("_text")).select(
-        "msg_offset", *keep, "_text",
-        F.when(F.is_valid_utf8("_text"), J.parse(F.col("_text"))).alias("_v"))
+    # The parser ignores what follows a value.  Inside an array that ends with the text's own
+    # hash, anything after the object breaks the array or moves the hash from its second place.
+    mark = F.xxhash64("_text")
+    closed = F.concat(F.lit("["), F.col("_text"), F.lit(","), mark.cast("string"), F.lit("]"))
+    parsed = (messages.select("msg_offset", *keep, text.alias("_text"))
+              .select("msg_offset", *keep, "_text", F.when(F.is_valid_utf8("_text"), J.parse(closed)).alias("_all"))
+              .select("msg_offset", *keep, "_text",
+                      F.when(F.try_variant_get("_all", "$[1]", "bigint") == mark,
+                             F.try_variant_get("_all", "$[0]", "variant")).alias("_v")))
     fields = parsed.select(
         "msg_offset", *keep,
         J.is_object_text(F.col("_text"), F.col("_v")).alias("_obj"),

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from basketry.functions.money import MONEY
+from basketry.functions.money import money_sum
 from basketry.operators import windows as W
 from basketry.session import ensure_utc
 from basketry.sources import messages as msg
+from basketry.sources.files import exists, open_path
 
 WATERMARK = "10 minutes"
 TRIGGER = "10 minutes"
@@ -48,19 +49,18 @@ def windowed(stream: DataFrame, products: DataFrame, watermark: str = WATERMARK)
                   .groupBy(F.window("purchased_at", W.WINDOW, W.SLIDE).alias("w"),
                            "product_category")
                   .agg(F.count(F.lit(1)).alias("cnt"),
-                       F.sum(F.col("price_at_time").try_cast(MONEY)).alias("_amount"),
+                       money_sum(F.col("price_at_time")).alias("total_amount"),
                        F.sum(F.col("quantity").cast("long")).alias("total_quantity"))
                   .select("product_category", F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "cnt",
-                          F.col("_amount").cast("double").alias("total_amount"),
-                          "total_quantity"))
+                          "total_amount", "total_quantity"))
 
 
 def _numbered_folders(folder: str, prefix: str) -> list[int]:
     """Numbers N of the sub-folders named ``prefix=N`` (none when the folder is absent)."""
     from pyarrow import fs
 
-    filesystem, base = fs.FileSystem.from_uri(folder)
+    filesystem, base = open_path(folder)
     if filesystem.get_file_info(base).type == fs.FileType.NotFound:
         return []
     infos = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
@@ -72,10 +72,24 @@ WINDOW_STORE_COLUMNS = ["product_category", "window_start", "window_end", "cnt",
                         "total_amount", "total_quantity", "processed_at"]
 
 
-def current_windows(spark: SparkSession, store: str) -> DataFrame:
-    """The stored window table: the newest emission per category and window."""
-    snapshots = _numbered_folders(f"{store}/windows_snapshot", "upto")
-    upto = snapshots[-1] if snapshots else -1
+def newest_snapshot(store: str, before: int | None = None) -> int:
+    """Batch of the newest finished snapshot, maybe only of those before a batch; -1 when there is none.
+
+    A stop can leave a half-written snapshot, which lacks the mark of a finished write.
+    """
+    folder = f"{store}/windows_snapshot"
+    for upto in reversed(_numbered_folders(folder, "upto")):
+        if (before is None or upto < before) and exists(f"{folder}/upto={upto}/_SUCCESS"):
+            return upto
+    return -1
+
+
+def current_windows(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """The stored window table: the newest emission per category and window.
+
+    ``before`` leaves out snapshots from that batch on, so that they can be written anew.
+    """
+    upto = newest_snapshot(store, before)
     deltas = [b for b in _numbered_folders(f"{store}/windows", "batch_id") if b > upto]
     parts = []
     if deltas:
@@ -96,7 +110,7 @@ def current_windows(spark: SparkSession, store: str) -> DataFrame:
 
 def snapshot_windows(spark: SparkSession, store: str, batch_id: int) -> None:
     """Write the current window table as the snapshot up to ``batch_id``."""
-    (current_windows(spark, store).write.mode("overwrite")
+    (current_windows(spark, store, before=batch_id).write.mode("overwrite")
      .parquet(f"{store}/windows_snapshot/upto={batch_id}"))
 
 
@@ -131,7 +145,7 @@ def upsert_windows(store: str):
         (batch.withColumn("processed_at", F.current_timestamp())
               .write.mode("overwrite")
               .parquet(f"{store}/windows/batch_id={batch_id}"))
-        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+        if batch_id - newest_snapshot(store, before=batch_id) >= SNAPSHOT_EVERY:
             snapshot_windows(batch.sparkSession, store, batch_id)
         refresh_rollups(batch.sparkSession, store, batch_id)
     return sink
