@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.staging import bounded_batches
-from basketry.llm.tokens import WordEncoder, pack_ids
+from basketry.llm.tokens import pack_ids, word_encoder
 
 END_ID = 2
 #: A shard is closed after the document that takes it to this many tokens.
@@ -62,15 +62,16 @@ class TokenShard:
         planes = max(1, int(ids.max(initial=0)).bit_length())
         blocks = len(ids) // (64 * _WORDS) + 1
         zeros, parts = [], []
+        ids = ids.astype(np.uint16 if planes <= 16 else np.uint32)
         for plane in reversed(range(planes)):
-            bits = (ids >> plane & 1).astype(bool)
+            bits = (ids & ids.dtype.type(1 << plane)) != 0
             packed = np.zeros(blocks * _WORDS * 8, np.uint8)
             packed[:-(-len(ids) // 8)] = np.packbits(bits, bitorder="little")
             words = packed.view("<u8")
             ones = np.bitwise_count(words).reshape(-1, _WORDS).sum(1, dtype=np.uint32)
             parts += [words.tobytes(), (np.cumsum(ones, dtype=np.uint32) - ones).astype("<u4").tobytes()]
             zeros.append(len(ids) - int(ones.sum()))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~bits)), ids.take(np.flatnonzero(bits))])
         head = struct.pack(_HEADER, _MARK, planes, len(ids), len(doc_ids))
         return b"".join([head, *(np.array(x, "<i8").tobytes() for x in (doc_ids, doc_tokens, zeros)), *parts])
 
@@ -146,7 +147,7 @@ def write_shards(docs: DataFrame, vocabulary: str, path: str, key: str = "doc_id
     bounded_batches(docs.sparkSession)
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end, part = WordEncoder(vocabulary), pack_ids([END_ID]), TaskContext.get().partitionId()
+        encoder, end, part = word_encoder(vocabulary), pack_ids([END_ID]), TaskContext.get().partitionId()
         doc_ids, ids, held, before = [], [], 0, 0
 
         def close() -> pd.DataFrame:

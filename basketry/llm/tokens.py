@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with every distinct word encoded about once per task.
+"""Token ids of whole texts, with every distinct word encoded about once per Python worker.
 
 Byte-level and word vocabularies never merge across the white space between
 two words, so a text's ids are its words' ids in a row.  Encoding a word is
@@ -9,21 +9,23 @@ kept as little-endian unsigned 32-bit integers, ready to join.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
+from functools import lru_cache
 
-import numpy as np
-
-#: Words remembered by one task; later new words are encoded each time they occur.
+#: Words remembered by one worker; later new words are encoded each time they occur.
 REMEMBERED = 500_000
 
 #: Letters of Latin scripts, then punctuation: no merge crosses the two.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]*)")
 #: A space that does not simply come before a word, and the separators on which libraries disagree.
 _ODD_SPACE = re.compile(r" (?:\s|$)|^ |[\x1c-\x1f]")
+#: Anything but ASCII and the letters of ``_PLAIN``, on whose lower case libraries might disagree.
+_ODD_CASE = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def byte_letters() -> list[str]:
@@ -33,6 +35,11 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def byte_level_letters(text: str, letters: dict[int, str]) -> str:
+    """``text``, a word of ``_PLAIN`` with or without a space before it, in the letters of its bytes."""
+    return text if text.isascii() and text[0] != " " else text.encode().decode("latin-1").translate(letters)
+
+
 class Remembered(dict):
     """Results of ``encode`` by text unit, filled on first use while there is room."""
 
@@ -77,8 +84,12 @@ class SpacedEncoder:
         return self._first[first] + b"".join(map(self._later.__getitem__, later))
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoder(path: str) -> SpacedEncoder:
-    """Encoder of a byte-level vocabulary file of the tokenizers library; special tokens' names are plain text."""
+    """Encoder of a byte-level vocabulary file of the tokenizers library; special tokens' names are plain text.
+
+    A worker keeps it, and the words it knows, for its later tasks.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -86,7 +97,7 @@ def byte_level_encoder(path: str) -> SpacedEncoder:
     letters, split = dict(enumerate(byte_letters())), tokenizer.model.tokenize
 
     def word(text: str) -> bytes:
-        return pack_ids([t.id for t in split(text.encode().decode("latin-1").translate(letters))])
+        return pack_ids([t.id for t in split(byte_level_letters(text, letters))])
 
     return SpacedEncoder(lambda text: pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), word)
 
@@ -111,10 +122,18 @@ class WordEncoder:
             return self._whole(unit)
         if plain[2]:
             return self._words[plain[1]] + self._marks[plain[2]]
-        letters = unit.lower().encode().decode("latin-1").translate(self._letters)
+        letters = byte_level_letters(unit.lower(), self._letters)
         return pack_ids([t.id for t in self._tokenizer.model.tokenize(letters)])
 
     def __call__(self, text: str) -> bytes:
         if re.search(r"[\x1c-\x1f]", text):
             return self._whole(text)
+        if not _ODD_CASE.search(text):
+            text = text.lower()
         return b"".join(map(self._words.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file; a worker keeps it, and the words it knows, for its later tasks."""
+    return WordEncoder(path)
