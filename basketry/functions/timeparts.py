@@ -21,6 +21,11 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * MICROS_PER_HOUR)
 
 
+def utc_month(ts: Column) -> Column:
+    """First day of the UTC month."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def utc_month_text(ts: Column) -> Column:
     """'yyyy-MM' of the UTC date."""
     return F.date_format(utc_date(ts), "yyyy-MM")

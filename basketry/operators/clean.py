@@ -52,6 +52,18 @@ def current_products_full(snapshots: DataFrame) -> DataFrame:
     return _first_per_key(complete, ["product_id"], order)
 
 
+def product_versions(snapshots: DataFrame) -> DataFrame:
+    """Complete loads of every product, each with the time ``valid_until`` the next one replaced it.
+
+    Of several loads of a product at the same time, the one counts that the
+    curated dimension would take.
+    """
+    complete = snapshots.dropna(subset=["product_id", "product_name", "category", "loaded_at"])
+    versions = _first_per_key(complete, ["product_id", "loaded_at"], [F.col(c).asc_nulls_first() for c in _PRODUCT_TIE])
+    following = F.lead("loaded_at").over(Window.partitionBy("product_id").orderBy("loaded_at"))
+    return versions.withColumn("valid_until", following)
+
+
 def clean_products(snapshots: DataFrame) -> DataFrame:
     """The curated product dimension: id, name, category, list price and stock."""
     return current_products_full(snapshots).select(*schemas.PRODUCT_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.money import money_avg, money_sum, revenue_sum
-from basketry.functions.timeparts import utc_date, utc_month_text
+from basketry.functions.timeparts import utc_date, utc_month, utc_month_text
 
 
 def category_sales(joined: DataFrame) -> DataFrame:
@@ -51,6 +51,31 @@ def top_products(joined: DataFrame) -> DataFrame:
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id").asc()))
 
 
+def seller_sales(purchases: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Unit-price revenue and purchase count of every known seller with purchases."""
+    sales = purchases.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
+        money_sum(F.col("price_at_time")).alias("total_revenue"),
+        F.count(F.lit(1)).alias("total_sales"))
+    return sales.join(sellers.select("seller_id", "name"), "seller_id").select(
+        "seller_id", "name", "total_revenue", "total_sales")
+
+
+def paid_vs_list_price(purchases: DataFrame, versions: DataFrame) -> DataFrame:
+    """Prices paid and list prices in force at that time, per category and month.
+
+    ``versions`` are the product loads with the time that the next one
+    replaced them, so a purchase meets one version at most.
+    """
+    v = versions.select("product_id", "category", "loaded_at", "valid_until", F.col("price").alias("_list"))
+    in_force = ((purchases["product_id"] == v["product_id"]) & (F.col("loaded_at") <= F.col("purchased_at"))
+                & (F.col("valid_until").isNull() | (F.col("purchased_at") < F.col("valid_until"))))
+    paid = F.col("price_at_time")
+    return (purchases.where(paid > 0).join(v, in_force).where(F.col("_list") > 0)
+            .groupBy("category", utc_month(F.col("purchased_at")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("purchases"), money_sum(paid).alias("paid"),
+                 money_sum(F.col("_list")).alias("listed"), F.count_if(paid < F.col("_list")).alias("below_list")))
+
+
 def _stats(df: DataFrame, key) -> DataFrame:
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("total_purchases"),

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import clean, enrich, marts, select
-from basketry.session import ensure_utc
+from basketry.operators import clean, enrich, marts, segments, select
+from basketry.session import ensure_utc, new_run_dir
 from basketry.sources.tables import Tables
 
 RFM_AS_OF = dt.date(2027, 1, 1)
@@ -46,6 +46,28 @@ def customer_rfm(spark: SparkSession, root: str, as_of: dt.date = RFM_AS_OF) ->
     return marts.customer_rfm(joined_purchases(spark, root), as_of)
 
 
+def rfm_scores(spark: SparkSession, root: str, as_of: dt.date = RFM_AS_OF) -> DataFrame:
+    """Recency, frequency and spend of every customer, scored from 1 to 5 against all others."""
+    scratch = new_run_dir(spark, "rfm_scores")
+    customer_rfm(spark, root, as_of).write.parquet(f"{scratch}/rfm")
+    return segments.score_fifths(spark.read.parquet(f"{scratch}/rfm"), "customer_id", {
+        "recency_score": -F.col("recency"), "frequency_score": F.col("frequency"),
+        "monetary_score": F.round("monetary", 2)}, scratch)
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_cohorts(clean_purchases(spark, root))
+
+
+def seller_sales(spark: SparkSession, root: str) -> DataFrame:
+    return marts.seller_sales(clean_purchases(spark, root), _tables(spark, root).sellers)
+
+
+def paid_vs_list_price(spark: SparkSession, root: str) -> DataFrame:
+    return marts.paid_vs_list_price(clean_purchases(spark, root),
+                                    clean.product_versions(_tables(spark, root).product_snapshots))
+
+
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     return marts.top_products(joined_purchases(spark, root))
 
@@ -118,7 +140,6 @@ def load_with_rejects(spark: SparkSession, root: str, lake: str | None = None) -
     reason to ``lake/rejects/purchases``.
     """
     from basketry.operators import constraints
-    from basketry.session import new_run_dir
 
     lake = lake or new_run_dir(spark, "load_with_rejects")
     good, rejects = constraints.split_on_constraints(_tables(spark, root).raw_purchases)

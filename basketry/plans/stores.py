@@ -170,6 +170,14 @@ def overwrite_mart(spark: SparkSession, root: str, lake: str | None = None) -> D
     return spark.read.parquet(target)
 
 
+def seller_sales(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Reload the seller mart."""
+    target = f"{_lake(spark, lake, 'seller_sales')}/marts/seller_sales"
+    sales = batch.seller_sales(spark, root)
+    sinks.overwrite_mart(sales, target)
+    return read_back(sales, target)
+
+
 def append_mart(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Append the daily statistics twice, as two daily runs do."""
     lake = _lake(spark, lake, "append_mart")

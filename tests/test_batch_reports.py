@@ -10,7 +10,8 @@ NAMES = ["category_sales", "category_sales_weighted", "join_products", "clean_pr
          "clean_purchases", "clean_customers", "customer_rfm", "top_products",
          "daily_purchase_stats", "monthly_purchase_stats", "latest_version", "filter_products",
          "product_page", "paginate", "filter_purchases", "lookup_by_key", "check_references",
-         "load_with_rejects", "purchase_facts"]
+         "load_with_rejects", "purchase_facts", "seller_sales", "customer_cohorts", "rfm_scores",
+         "paid_vs_list_price"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
