@@ -37,7 +37,9 @@ def byte_letters() -> list[str]:
 
 def byte_level_letters(text: str, letters: dict[int, str]) -> str:
     """``text``, a word of ``_PLAIN`` with or without a space before it, in the letters of its bytes."""
-    return text if text.isascii() and text[0] != " " else text.encode().decode("latin-1").translate(letters)
+    if text.isascii():
+        return text.replace(" ", letters[32])
+    return text.encode().decode("latin-1").translate(letters)
 
 
 class Remembered(dict):
@@ -69,7 +71,9 @@ class SpacedEncoder:
 
     def _unit(self, unit: str, space: str = "") -> bytes:
         if plain := _PLAIN.fullmatch(unit):
-            return self._word(space + plain[1]) + (self._marks[plain[2]] if plain[2] else b"")
+            if plain[2]:
+                return (self._later if space else self._first)[plain[1]] + self._marks[plain[2]]
+            return self._word(space + unit)
         left, line, right = unit.partition("\n")
         if left and right and not left[-1].isspace() and not right[0].isspace():
             return (self._later if space else self._first)[left] + self._marks[line] + self._first[right]
