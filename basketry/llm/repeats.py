@@ -82,15 +82,14 @@ class Runs:
         start, last = new[inside[new]], last[inside[new]]
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_TABLE[data] * self._up[:len(data)])])
         marks = mix((total[last + WINDOW - 1] - total[start]) * self._down[start] + (last - start).astype(np.uint64))
-        # A window may recur within a run only if its smallest hash does: then two neighbouring minima are equal.
-        minima = np.flatnonzero(hashes[:n] == least)
-        twice = np.zeros(len(hashes) + 1, np.int64)
-        close = (hashes[minima[1:]] == hashes[minima[:-1]]) & (np.diff(minima) < WINDOW)
-        twice[minima[1:][close]] = 1
-        twice = np.cumsum(twice)
-        inner = twice[np.minimum(last + WINDOW - SAMPLE, len(hashes))] > twice[start]
-        # The last minimum of a text's final windows can lie behind the last window start.
-        inner |= last - start > WINDOW - SAMPLE + 1
+        # A window recurs within a run only if its smallest hash does.  The first place of that hash then begins
+        # a window of the run and the last one ends another, so it is the least there whatever lies around the run.
+        reach = WINDOW - SAMPLE
+        first = np.append(np.flatnonzero(hashes[:n] == least), len(hashes) - 1)
+        final = np.insert(np.flatnonzero(hashes[reach:] == least) + reach, 0, 0)
+        first = first[np.searchsorted(first[:-1], start)]
+        final = final[np.searchsorted(final[1:], last + reach - 1, side="right")]
+        inner = (first < final) & (hashes[first] == least[start]) & (hashes[final] == least[start])
         return text[start], start - (ends - sizes)[text[start]], last - start, least[start], marks, inner
 
 
