@@ -16,10 +16,15 @@ from functools import lru_cache
 #: Words remembered by one worker; later new words are encoded each time they occur.
 REMEMBERED = 500_000
 
+#: Longer units hardly ever repeat and would only fill the memory.
+LONGEST = 200
+
 #: Letters of Latin scripts, then punctuation: no merge crosses the two.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]*)")
 #: A space that does not simply come before a word, and the separators on which libraries disagree.
 _ODD_SPACE = re.compile(r" (?:\s|$)|^ |[\x1c-\x1f]")
+#: A line break between two characters that are no space: no merge crosses it.
+_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 #: Anything but ASCII and the letters of ``_PLAIN``, on whose lower case libraries might disagree.
 _ODD_CASE = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 
@@ -43,7 +48,7 @@ def byte_level_letters(text: str, letters: dict[int, str]) -> str:
 
 
 class Remembered(dict):
-    """Results of ``encode`` by text unit, filled on first use while there is room."""
+    """Results of ``encode`` by text unit, filled on first use while there is room; long units are not kept."""
 
     def __init__(self, encode: Callable[[str], bytes], room: int = REMEMBERED):
         super().__init__()
@@ -51,7 +56,7 @@ class Remembered(dict):
 
     def __missing__(self, unit: str) -> bytes:
         ids = self._encode(unit)
-        if len(self) < self._room:
+        if len(self) < self._room and len(unit) <= LONGEST:
             self[unit] = ids
         return ids
 
@@ -74,9 +79,9 @@ class SpacedEncoder:
             if plain[2]:
                 return (self._later if space else self._first)[plain[1]] + self._marks[plain[2]]
             return self._word(space + unit)
-        left, line, right = unit.partition("\n")
-        if left and right and not left[-1].isspace() and not right[0].isspace():
-            return (self._later if space else self._first)[left] + self._marks[line] + self._first[right]
+        first, *later = _LINE_BREAK.split(unit)
+        if later:
+            return self._marks["\n"].join([(self._later if space else self._first)[first], *map(self._first.__getitem__, later)])
         return self._whole(space + unit)
 
     def __call__(self, text: str) -> bytes:
