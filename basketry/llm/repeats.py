@@ -8,7 +8,9 @@ windows meet in one group, and runs of neighbouring windows share one.  Runs
 with equal text are collapsed first: all but the earliest are repeats whole.
 Where different runs share a hash, or a text repeats inside a run, their texts
 are sorted as suffixes, and windows that begin neighbouring suffixes and are
-equal are repeats of the earliest.
+equal are repeats of the earliest.  Texts that are too much for one sort, as
+around a passage that very many documents share, are compared window by window
+over all tasks instead.
 
 Null and empty texts have no windows.  An id stands for one text: rows that
 repeat it with the same text are one document, and all of them stay.
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,6 +38,8 @@ SAMPLE = 32
 SLICE_CHARS = 1 << 19
 #: Text bytes whose runs meet in one group, and bytes of text sorted in one task.
 GROUP_BYTES, SORT_BYTES = 16 << 20, 1 << 20
+#: Windows digested at a time.
+DIGESTS = 50_000
 
 _ODD = 0x9E3779B97F4A7C15
 _TABLE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD)) | np.uint64(1)
@@ -172,6 +177,27 @@ def repeated_windows(texts: list[bytes], places: list[tuple[int, int]]) -> list[
     return runs
 
 
+def compare_windows(pieces: DataFrame) -> DataFrame:
+    """The same as ``repeated_windows`` for pieces of any total size: equal windows meet as 128-bit digests.
+
+    Only the earliest place of each repeated window is looked up, so no task
+    holds all copies of one.
+    """
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = ((doc_id, start + i, hashlib.blake2b(piece[i:i + WINDOW], digest_size=16).digest())
+                    for doc_id, start, piece in zip(batch["doc_id"], batch["start"], batch["piece"])
+                    for i in range(len(piece) - WINDOW + 1))
+            while some := list(islice(rows, DIGESTS)):
+                yield pd.DataFrame(some, columns=["doc_id", "start", "window"])
+
+    windows = pieces.select("doc_id", "start", "piece").mapInPandas(digest, "doc_id long, start long, window binary")
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    first = small_side(stage(first.filter("first < last").drop("last"), "repeated-windows"))
+    return windows.join(first, "window").filter(place > F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+
+
 def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     """Repeats among runs of different texts that share a hash."""
     listed = open_runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("hub", "start", "windows"))).alias("runs"))
@@ -192,7 +218,9 @@ def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["hub", "doc_id", "start", "piece"])
 
     pieces = stage(texts.join(listed, "doc_id").mapInPandas(cut, "hub long, doc_id long, start long, piece binary"), "pieces")
-    total = pieces.agg(F.coalesce(F.sum(F.length("piece")), F.lit(0))).first()[0]
+    hubs = stage(pieces.groupBy("hub").agg(F.sum(F.length("piece")).alias("size")), "hubs")
+    large = small_side(hubs.filter(F.col("size") > SORT_BYTES).select("hub"))
+    total = hubs.filter(F.col("size") <= SORT_BYTES).agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -201,7 +229,9 @@ def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["doc_id", "start", "windows"])
 
     task = F.pmod(F.xxhash64("hub"), F.lit(groups_for(total, SORT_BYTES)))
-    return pieces.withColumn("task", task).groupBy("task").applyInPandas(sort, "doc_id long, start long, windows long")
+    repeats = pieces.join(large, "hub", "left_anti").withColumn("task", task).groupBy("task").applyInPandas(
+        sort, "doc_id long, start long, windows long")
+    return repeats.unionByName(compare_windows(pieces.join(large, "hub", "left_semi")))
 
 
 def removed_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
