@@ -3,7 +3,9 @@
 Three patterns find assigned passwords and keys, access keys and long hex
 strings.  On top, long runs of key characters are encoded with a byte-level
 vocabulary: words and identifiers take few tokens, random strings about one
-for every two characters.  Known digests and identifiers are left out.
+for every two characters.  The parts between separators are also judged on
+their own, so that words around a random string do not hide it.  Known digests
+and identifiers are left out.
 
 Positions count code points, ends are exclusive.  Null and empty texts have
 no secrets; repeated rows give repeated results; an empty table gives none.
@@ -28,6 +30,11 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")  # whole runs, long ones only
 MIN_ASSIGNED, MIN_ACCESS = 6, 20
 KINDS = ("assign", "access", "hex", "random")
 
+#: All key characters in a row, and what stands between separators there.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+PART = re.compile(r"[A-Za-z0-9]{16,}")
+#: A number, or a word in plain case with a short number behind it.
+WORD = re.compile(r"[0-9]+|(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}")
 #: A run of key characters that mixes letters and digits.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 #: Fewest characters a token covers in ordinary text; random strings stay below.
@@ -65,12 +72,21 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def looks_random(run: str, count: Callable[[str], int]) -> bool:
+    """Whether a run of key characters, or a long part of it, takes too many tokens for its length."""
+    def dense(text: str) -> bool:
+        return len(text) < MIN_CHARS_PER_TOKEN * count(text)
+
+    if KNOWN.fullmatch(run):
+        return False
+    return (CANDIDATE.fullmatch(run) is not None and not IDENTIFIER.fullmatch(run) and dense(run)
+            or any(not WORD.fullmatch(part) and not KNOWN.fullmatch(part) and dense(part) for part in PART.findall(run)))
+
+
 def random_spans(text: str, known: list[Span], count: Callable[[str], int]) -> list[Span]:
-    """Runs outside ``known`` spans that take too many tokens for their length."""
-    return [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-            if not KNOWN.fullmatch(m[0]) and not IDENTIFIER.fullmatch(m[0])
-            and len(m[0]) < MIN_CHARS_PER_TOKEN * count(m[0])
-            and not any(a < m.end() and m.start() < b for a, _, b in known)]
+    """Runs outside ``known`` spans that look random as a whole or in part."""
+    return [(m.start(), 3, m.end()) for m in RUN.finditer(text)
+            if not any(a < m.end() and m.start() < b for a, _, b in known) and looks_random(m[0], count)]
 
 
 def joined(spans: list[Span]) -> str:
