@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_pieces, embedding_forest, language_model, packing, quality, repeats, secrets, shingle_join, token_files, toxicity
+from basketry.llm import (byte_pieces, divergence, embedding_forest, language_model, packing, quality, repeats, secrets, shared_lines,
+                          shingle_join, token_alignment, token_files, toxicity)
 from basketry.llm.staging import in_training
 from basketry.session import new_run_dir
 from basketry.sources.tables import table_path
@@ -76,3 +77,19 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of the ids."""
     return language_model.score_documents(read(spark, folder, "documents"), in_training("doc_id", 7))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common their pairs are."""
+    return token_alignment.rate_links(read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def shared_line_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without long lines that at least five documents hold."""
+    return shared_lines.drop_shared_lines(read(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source's distance from its language's other sources, and the terms that set it apart."""
+    return divergence.compare_sources(read(spark, folder, "documents"))
