@@ -6,10 +6,10 @@ smallest stretches that hold whole tokens of both, and the two tokens ending
 there are linked.  How often a pair of tokens is linked in the whole corpus
 tells which token of one vocabulary stands for which of the other.
 
-All steps work on Arrow arrays of whole batches: token lists are flattened,
+All steps work on Arrow arrays of many texts: token lists are flattened,
 their lengths added up within each document, and the ends joined.  Tokens never
-reach over a space into the next word, so every distinct word of a batch is
-encoded once.
+reach over a space into the next word, so a task encodes a word once and
+remembers its ids while it has room.
 
 Of two tokens that end together, one is the end of the other.  There are
 therefore no more different pairs than the bytes of both vocabularies (about
@@ -34,9 +34,13 @@ from pyspark.sql import functions as F
 from basketry.llm.secrets import SPLIT
 from basketry.llm.staging import bounded_batches, stage
 from basketry.llm.tokens import byte_letters
+from basketry.llm.wordhash import slices
 
 ALIGNED = "n_a long, n_b long, groups string, links array<long>, counts array<struct<pair: long, n: long>>"
 
+#: Characters aligned at a time (one longer text is aligned whole), and words that a task remembers.
+SLICE, REMEMBERED = 1 << 20, 150_000
+
 #: A space after white space or at the start, and one after anything else, before which every token ends.
 _LOOSE, _BOUNDARY = re.compile(r"(?:^|\s) "), re.compile(r"(?<=\S) ")
 #: Characters that all libraries class alike.
@@ -102,16 +106,25 @@ class Aligner:
         self._vocabularies = BytePieces(first), SpacePieces(second)
         self._lengths = [pa.array([len(piece) for piece in v.pieces], pa.int64()) for v in self._vocabularies]
         self._names = pa.array(map(str, range(max(len(v.pieces) for v in self._vocabularies))))
+        self._known = {}
+
+    def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+        """Every word's ids under both vocabularies, and whether both give back its bytes."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new = [word for word in words if word not in self._known]
+        for word, *ids in zip(new, *(v.encode(new) for v in self._vocabularies)):
+            data = f" {word}".encode()
+            self._known[word] = *ids, all(b"".join(map(v.pieces.__getitem__, i)) == data for v, i in zip(self._vocabularies, ids))
+        found = [self._known[word] for word in words]
+        return [f[0] for f in found], [f[1] for f in found], np.array([f[2] for f in found], bool)
 
     def __call__(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of ``ALIGNED``; the first text's row carries the link counts of all."""
         split = [words(text) if text else [] for text in texts]
         text_of = np.repeat(np.arange(len(texts)), list(map(len, split)))
         distinct = pa.array([word for of_text in split for word in of_text], pa.string()).dictionary_encode()
-        known = distinct.dictionary.to_pylist()
-        ids = [v.encode(known) for v in self._vocabularies]
-        whole = np.array([all(b"".join(map(v.pieces.__getitem__, i)) == data for v, i in zip(self._vocabularies, pair))
-                          for data, *pair in zip((f" {word}".encode() for word in known), *ids)], bool)
+        *ids, whole = self._encode(distinct.dictionary.to_pylist())
         number = distinct.indices.to_numpy()
         broken = np.bincount(text_of[~whole[number]], minlength=len(texts)) > 0
         number, text_of = number[~broken[text_of]], text_of[~broken[text_of]]
@@ -152,9 +165,10 @@ def align_documents(docs: DataFrame, first: str, second: str, key: str = "doc_id
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
         for batch in batches:
-            if batch.num_rows:
+            texts = batch.column(1).to_pylist()
+            for start, end in slices(texts, SLICE):
                 aligner = aligner or Aligner(first, second)
-                yield pa.RecordBatch.from_arrays([batch.column(0), *aligner(batch.column(1).to_pylist())],
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *aligner(texts[start:end])],
                                                  ["doc_id", "n_a", "n_b", "groups", "links", "counts"])
 
     return kept.mapInArrow(align, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, {ALIGNED}")
