@@ -7,6 +7,9 @@ pair counts only in the first leaf that both share, so links are counted once
 without listing pairs.
 
 Split points are fitted to a bounded sample; every vector is put into leaves.
+Trees deepen with the number of vectors, also by what goes to both sides, so
+leaves keep their size.  Below the nodes that the sample can tell apart, all
+nodes of a level share the split of the whole sample along its direction.
 Equal vectors are compared once and counted as often as they occur.  A leaf
 too large for one task is compared in pairs of blocks.
 
@@ -28,10 +31,10 @@ from basketry.llm.staging import bounded_batches, stage
 
 MIN_COSINE = 0.9
 TREES = 16
-#: Split points are fitted to this many vectors; trees stop splitting at about this many vectors a leaf.
+#: Split points are fitted to this many vectors, in nodes of at least 32; trees stop splitting at about this many vectors a leaf.
 SAMPLE_VECTORS, LEAF_VECTORS = 8192, 256
 #: Share of a node's vectors, on each side of its split, that go to both sides.
-OVERLAP = 0.08
+OVERLAP = 0.04
 #: Most vectors compared with each other in one piece.
 BLOCK_VECTORS = 4096
 
@@ -43,13 +46,15 @@ class Forest:
 
     def __init__(self, sample: np.ndarray, vectors: int, trees: int = TREES, seed: int = 11):
         rng = np.random.default_rng(seed)
-        wanted = int(np.ceil(np.log2(max(1, vectors / LEAF_VECTORS))))
-        self.depth = min(wanted, int(np.log2(max(1, len(sample) / 8))))
+        self.depth = min(30, int(np.ceil(np.log2(max(1, vectors / LEAF_VECTORS)) / np.log2(2 / (1 + 2 * OVERLAP)))))
+        self.fitted = min(self.depth, int(np.log2(max(1, len(sample) / 32))))
         self.directions = rng.normal(size=(trees, self.depth, sample.shape[1]))
-        self.bounds = np.zeros((trees, 2 ** self.depth, 2))  # nodes numbered from 1, row by row
+        self.bounds = np.zeros((trees, 2 ** self.fitted, 2))  # nodes numbered from 1, row by row
+        self.deeper = np.zeros((trees, self.depth, 2))
         for tree in range(trees):
             heights, nodes = sample @ self.directions[tree].T, [np.arange(len(sample))]
-            for level in range(self.depth):
+            self.deeper[tree] = np.quantile(heights, [0.5 - OVERLAP, 0.5 + OVERLAP], 0).T if len(sample) else 0
+            for level in range(self.fitted):
                 below = []
                 for k, rows in enumerate(nodes):
                     h = heights[rows, level]
@@ -61,10 +66,10 @@ class Forest:
     def leaves(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Ascending leaf numbers of every vector, over all trees."""
         rows, leaves = [], []
-        for tree, (directions, bounds) in enumerate(zip(self.directions, self.bounds)):
+        for tree, (directions, bounds, deeper) in enumerate(zip(self.directions, self.bounds, self.deeper)):
             heights, row, node = vectors @ directions.T, np.arange(len(vectors)), np.ones(len(vectors), np.int64)
             for level in range(self.depth):
-                h, (low, high) = heights[row, level], bounds[node].T
+                h, (low, high) = heights[row, level], bounds[node].T if level < self.fitted else deeper[level]
                 left, right = h < high, h >= low
                 right |= ~left
                 row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
