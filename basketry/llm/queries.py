@@ -30,10 +30,10 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of the ids."""
     docs = read(spark, folder, "documents")
-    learned = docs.join(read(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").filter(in_training("doc_id", 4))
-    scores = toxicity.score_documents(docs, toxicity.train(learned))
-    return scores.select("doc_id", (~in_training("doc_id", 4)).alias("held_out"), "score",
-                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+    labels = read(spark, folder, "labels").filter(in_training("doc_id", 4))
+    return toxicity.score_documents(docs, toxicity.train(docs, labels)).select(
+        "doc_id", (~in_training("doc_id", 4)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
