@@ -13,22 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm import packing, repeats, secrets, shingle_join, toxicity
 from basketry.llm.queries import read, vocabulary
-from basketry.llm.staging import stage
+from basketry.llm.staging import small_side, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold."""
-    labels = read(spark, sf_dir, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    scores = toxicity.score_documents(docs, toxicity.train(docs.join(labels, "doc_id")))
-    toxic = scores.filter(scores["score"] >= toxicity.THRESHOLD).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """Documents that score below the toxicity threshold; null and empty texts stay."""
+    network = toxicity.train(docs, read(spark, sf_dir, "labels"))
+    return docs.filter(toxicity.toxicity(docs, network) < toxicity.THRESHOLD)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of similar ones."""
+    """The document with the smallest id of every group of similar ones, and all documents without words."""
     groups = shingle_join.similar_components(docs)
-    copies = groups.filter(groups["doc_id"] != groups["component_id"]).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = stage(groups.filter(groups["doc_id"] != groups["component_id"]).select("doc_id"), "copies")
+    return docs.join(small_side(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
