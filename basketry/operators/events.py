@@ -21,52 +21,52 @@ def _event(df: DataFrame, entity: str, action: str, key: Column, value: Column)
                      value.alias("value"))
 
 
-def change_events(requests: DataFrame, inserted: DataFrame, customer_patches: DataFrame,
-                  seller_patches: DataFrame, replacements: DataFrame, deletes: DataFrame,
-                  created: DataFrame, cancels: DataFrame) -> DataFrame:
+def change_events(inserted: DataFrame, customer_patches: DataFrame, replacements: DataFrame,
+                  deletes: DataFrame, created: DataFrame, cancels: DataFrame) -> DataFrame:
     """One event per accepted change, in the shapes the topics carry.
 
-    Customer updates and deletes carry ``operation``; product and purchase
-    deletes are ``{id, deleted: true}``; sellers emit only on creation.
-    Every creation event includes the new key.
+    Every argument holds accepted requests only.  Customer updates carry all
+    current fields; they and customer deletes carry ``operation``; product
+    and purchase deletes are ``{id, deleted: true}``; sellers emit only on
+    creation.  Every creation event includes the new key.
     """
-    ins = inserted.where("accepted")
     cust_create = _event(
-        ins.where("entity = 'customer'"), "customer", "create", F.col("new_id"),
+        inserted.where("entity = 'customer'"), "customer", "create", F.col("new_id"),
         to_json_with_nulls(F.col("new_id").alias("customer_id"), "first_name", "last_name",
                            "email", "phone", iso_text(F.col("created_at")).alias("created_at")))
     seller_create = _event(
-        ins.where("entity = 'seller'"), "seller", "create", F.col("new_id"),
+        inserted.where("entity = 'seller'"), "seller", "create", F.col("new_id"),
         to_json_with_nulls(F.col("new_id").alias("id"), "name", "email", "phone", "address"))
     product_create = _event(
-        ins.where("entity = 'product'"), "product", "create", F.col("new_product_id"),
+        inserted.where("entity = 'product'"), "product", "create", F.col("new_product_id"),
         to_json_with_nulls(F.col("new_product_id").alias("id"), "name", "description",
                            "category", "price", "stock", "image"))
     cust_update = _event(
-        customer_patches.where("accepted"), "customer", "patch", F.col("target_id"),
+        customer_patches, "customer", "patch", F.col("target_id"),
         to_json_with_nulls(F.col("target_id").cast("long").alias("customer_id"), "first_name",
                            "last_name", "email", "phone",
+                           iso_text(F.col("created_at")).alias("created_at"),
                            F.lit("update").alias("operation")))
     product_replace = _event(
-        replacements.where("accepted"), "product", "replace", F.col("target_id"),
+        replacements, "product", "replace", F.col("target_id"),
         to_json_with_nulls(F.col("target_id").alias("id"),
                            F.col("product_name").alias("name"), "description", "category",
                            "price", F.col("stock_quantity").alias("stock"), "image"))
-    dels = deletes.where("accepted")
     cust_delete = _event(
-        dels.where("entity = 'customer'"), "customer", "delete", F.col("target_id"),
+        deletes.where("entity = 'customer'"), "customer", "delete", F.col("target_id"),
         to_json_with_nulls(F.col("target_id").cast("long").alias("customer_id"),
                            F.lit("delete").alias("operation")))
     product_delete = _event(
-        dels.where("entity = 'product'"), "product", "delete", F.col("target_id"),
+        deletes.where("entity = 'product'"), "product", "delete", F.col("target_id"),
         to_json_with_nulls(F.col("target_id").alias("id"), F.lit(True).alias("deleted")))
     purchase_create = _event(
-        created.where(F.col("status") == "accepted"), "purchase", "create", F.col("purchase_id"),
+        created, "purchase", "create", F.col("purchase_id"),
         to_json_with_nulls(F.col("purchase_id").alias("id"), "customer_id", "product_id",
                            "seller_id", "quantity", "price_at_time", "total_price",
+                           iso_text(F.col("purchase_ts")).alias("purchase_ts"),
                            iso_text(F.col("purchased_at")).alias("purchased_at")))
     purchase_delete = _event(
-        cancels.where("accepted"), "purchase", "delete", F.col("target_id"),
+        cancels, "purchase", "delete", F.col("target_id"),
         to_json_with_nulls(F.col("target_id").alias("id"), F.lit(True).alias("deleted")))
     out = cust_create
     for df in (seller_create, product_create, cust_update, product_replace, cust_delete,

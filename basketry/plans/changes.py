@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions import ids
-from basketry.operators import changes, clean, events
+from basketry.operators import changes, clean
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources.tables import Tables
 
 
-class _State:
+class State:
     """The stored tables a request log is applied to."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -29,9 +29,9 @@ class _State:
 def insert_records(spark: SparkSession, root: str, run_id: str | None = None,
                    out: str | None = None) -> DataFrame:
     """Outcome of every create; appends accepted records to their tables under ``out``."""
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "insert_records")
-    judged = _stored(spark, changes.insert_records(s.requests, s.customers, s.sellers,
+    judged = stored(spark, changes.insert_records(s.requests, s.customers, s.sellers,
                                                    run_id or ids.new_run_id(), f"{out}/_work"),
                      f"{out}/outcome")
     acc = judged.where("accepted")
@@ -57,12 +57,12 @@ def insert_records(spark: SparkSession, root: str, run_id: str | None = None,
 def _table_and_rejects(spark: SparkSession, table: DataFrame, outcome: DataFrame, out: str,
                        name: str) -> DataFrame:
     outcome.where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
-    return _stored(spark, table, f"{out}/{name}")
+    return stored(spark, table, f"{out}/{name}")
 
 
 def patch_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The customer table after all patches; refused patches kept with reasons."""
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "patch_customers")
     table, outcome = changes.patch_customers(s.requests, s.customers, f"{out}/_work")
     return _table_and_rejects(spark, table, outcome, out, "customers")
@@ -70,7 +70,7 @@ def patch_customers(spark: SparkSession, root: str, out: str | None = None) -> D
 
 def patch_sellers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The seller table after all patches; refused patches kept with reasons."""
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "patch_sellers")
     table, outcome = changes.patch_sellers(s.requests, s.sellers, f"{out}/_work")
     return _table_and_rejects(spark, table, outcome, out, "sellers")
@@ -78,7 +78,7 @@ def patch_sellers(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def replace_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The product table after all replacements; refused ones kept with reasons."""
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "replace_products")
     table, outcome = changes.replace_products(s.requests, s.products)
     return _table_and_rejects(spark, table, outcome, out, "products")
@@ -86,7 +86,7 @@ def replace_products(spark: SparkSession, root: str, out: str | None = None) ->
 
 def delete_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean purchases after the deletes; writes the reduced tables and refused deletes."""
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "delete_records")
     done = changes.delete_records(s.requests, s.customers, s.sellers, s.products, s.purchases)
     for name in ("customers", "sellers", "products"):
@@ -94,21 +94,21 @@ def delete_records(spark: SparkSession, root: str, out: str | None = None) -> Da
     return _table_and_rejects(spark, done["purchases"], done["outcome"], out, "purchases")
 
 
-def _creates(s: _State) -> DataFrame:
+def _creates(s: State) -> DataFrame:
     return changes.purchase_creates(s.requests, s.products)
 
 
 def price_purchases(spark: SparkSession, root: str) -> DataFrame:
-    s = _State(spark, root)
+    s = State(spark, root)
     return _creates(s).select("seq", "status", "product_id", "customer_id", "seller_id",
                               "quantity", "price_at_time", "total_price", "purchased_at")
 
 
 def reserve_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Reserve stock for valid purchase creates; writes the product table with the new stock."""
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "reserve_stock")
-    reserved = _stored(spark, changes.reserve_stock(_creates(s), s.products, f"{out}/_work"),
+    reserved = stored(spark, changes.reserve_stock(_creates(s), s.products, f"{out}/_work"),
                        f"{out}/reservations")
     changes.apply_stock(s.products, reserved).write.mode("overwrite").parquet(f"{out}/products")
     return reserved
@@ -121,9 +121,9 @@ def create_purchases(spark: SparkSession, root: str, run_id: str | None = None,
     Appends accepted purchases to the purchase table and writes the product
     table with the new stock, both under ``out``.
     """
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "create_purchases")
-    created = _stored(spark, changes.create_purchases(_creates(s), s.products,
+    created = stored(spark, changes.create_purchases(_creates(s), s.products,
                                                       run_id or ids.new_run_id(),
                                                       f"{out}/_work"), f"{out}/outcome")
     accepted = created.where(F.col("status") == "accepted").select(
@@ -139,142 +139,21 @@ def create_purchases(spark: SparkSession, root: str, run_id: str | None = None,
 
 def cancel_purchases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cancel purchases; writes the purchase table without them and the refused cancels."""
-    s = _State(spark, root)
+    s = State(spark, root)
     out = out or new_run_dir(spark, "cancel_purchases")
     done = changes.cancel_purchases(s.requests, s.purchases, s.products)
     done["purchases"].write.mode("overwrite").parquet(f"{out}/purchases")
     done["outcome"].where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
-    return _stored(spark, done["stock"], f"{out}/returned_stock")
+    return stored(spark, done["stock"], f"{out}/returned_stock")
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    s = _State(spark, root)
+    s = State(spark, root)
     return changes.stock_ledger(_creates(s), s.requests, s.purchases, s.products,
                                 new_run_dir(spark, "stock_ledger"))
 
 
-def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a stage once and read it back, so later stages reuse it instead of its plan."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def replay_request_log(spark: SparkSession, root: str, out: str | None = None,
-                       run_id: str | None = None) -> dict[str, DataFrame]:
-    """Apply the whole request log and write new tables, outcomes and events under ``out``.
-
-    Each request kind is judged by its own rules against the stored tables
-    (creates, patches, replacements, deletes, purchase creation and
-    cancellation); the outcome table lists every request once.  Product
-    stock is the stock after replacements, less the units reserved and plus
-    the units returned by the request log.  Every stage
-    is written to ``out/_work`` once and read back by the stages after it.
-    """
-    s = _State(spark, root)
-    out = out or new_run_dir(spark, "request_log")
-    work = f"{out}/_work"
-    run_id = run_id or ids.new_run_id()
-    requests = _stored(spark, s.requests, f"{work}/requests")
-    inserted = _stored(spark, changes.insert_records(requests, s.customers, s.sellers, run_id,
-                                                     f"{work}/insert"), f"{work}/inserted")
-    # Deletes depend only on which keys exist, so they are judged first; the
-    # patches then see each deletion at its place in the log.
-    first_deletes = _stored(spark, changes.delete_records(
-        requests, s.customers, s.sellers, s.products, s.purchases)["outcome"],
-        f"{work}/deletes_first")
-
-    def ends(entity: str) -> DataFrame:
-        return (first_deletes.where(F.col("accepted") & (F.col("entity") == entity))
-                .select(F.col("target_id").try_cast("bigint").alias("owner"),
-                        F.col("seq").alias("end_seq")))
-
-    customers, cust_outcome = changes.patch_customers(requests, s.customers,
-                                                      f"{work}/patch_customers",
-                                                      ends("customer"))
-    customers = _stored(spark, customers, f"{work}/customers")
-    cust_outcome = _stored(spark, cust_outcome, f"{work}/customer_patches")
-    sellers, sell_outcome = changes.patch_sellers(requests, s.sellers, f"{work}/patch_sellers",
-                                                  ends("seller"))
-    sellers = _stored(spark, sellers, f"{work}/sellers")
-    sell_outcome = _stored(spark, sell_outcome, f"{work}/seller_patches")
-    products, repl_outcome = changes.replace_products(requests, s.products)
-    products = _stored(spark, products, f"{work}/products")
-    repl_outcome = _stored(spark, repl_outcome, f"{work}/replacements")
-    deleted = changes.delete_records(requests, customers, sellers, products, s.purchases)
-    del_outcome = _stored(spark, deleted["outcome"], f"{work}/deletes")
-    created = _stored(spark, changes.create_purchases(_creates_of(requests, s.products),
-                                                      s.products, run_id, f"{work}/stock"),
-                      f"{work}/created")
-    remaining = _stored(spark, deleted["purchases"], f"{work}/purchases_after_deletes")
-    cancelled = changes.cancel_purchases(requests, remaining, s.products)
-    cancel_outcome = _stored(spark, cancelled["outcome"], f"{work}/cancels")
-
-    new_customers = inserted.where("accepted AND entity = 'customer'").select(
-        F.col("new_id").alias("customer_id"), "first_name", "last_name", "email", "phone",
-        "created_at")
-    new_sellers = inserted.where("accepted AND entity = 'seller'").select(
-        F.col("new_id").alias("seller_id"), "name", "email", "phone", "address", "created_at")
-    new_products = inserted.where("accepted AND entity = 'product'").select(
-        F.col("new_product_id").alias("product_id"), F.col("name").alias("product_name"),
-        "description", "category", "price", F.col("stock").alias("stock_quantity"), "image",
-        F.col("body_seller_id").alias("seller_id"))
-    new_purchases = created.where(F.col("status") == "accepted").select(
-        "purchase_id", "customer_id", "product_id", "seller_id", "quantity", "price_at_time",
-        "purchased_at", F.to_date("purchased_at").alias("purchase_date"))
-
-    ledger = _stored(spark, changes.stock_ledger(_creates_of(requests, s.products), requests,
-                                                 s.purchases, s.products, f"{work}/ledger"),
-                     f"{work}/ledger_totals")
-    stocked = (deleted["products"].join(ledger.select("product_id", "units_reserved",
-                                                      "units_returned"), "product_id", "left")
-               .withColumn("stock_quantity", (F.coalesce("stock_quantity", F.lit(0))
-                                              - F.coalesce("units_reserved", F.lit(0))
-                                              + F.coalesce("units_returned", F.lit(0)))
-                           .cast("int"))
-               .drop("units_reserved", "units_returned"))
-    tables = {
-        "customers": deleted["customers"].select(*schemas.CUSTOMER_COLUMNS)
-                                         .unionByName(new_customers),
-        "sellers": deleted["sellers"].select(*schemas.SELLER_COLUMNS).unionByName(new_sellers),
-        "products": stocked.select(*schemas.PRODUCT_FULL_COLUMNS).unionByName(new_products),
-        "purchases": cancelled["purchases"].select(*schemas.PURCHASE_COLUMNS)
-                                           .unionByName(new_purchases),
-    }
-    outcome = (inserted.select("seq", F.col("accepted"), "reason")
-               .unionByName(cust_outcome.select("seq", "accepted", "reason"))
-               .unionByName(sell_outcome.select("seq", "accepted", "reason"))
-               .unionByName(repl_outcome.select("seq", "accepted", "reason"))
-               .unionByName(del_outcome.select("seq", "accepted", "reason"))
-               .unionByName(created.select("seq", (F.col("status") == "accepted")
-                                           .alias("accepted"),
-                                           F.when(F.col("status") != "accepted",
-                                                  F.col("status")).alias("reason")))
-               .unionByName(cancel_outcome.select("seq", "accepted", "reason")))
-    outcome = (requests.select("seq", "entity", "action", "target_id")
-               .join(outcome, "seq", "left")
-               .select("seq", "entity", "action", "target_id",
-                       F.coalesce("accepted", F.lit(False)).alias("accepted"),
-                       F.when(F.col("accepted").isNull(), F.lit("unsupported"))
-                        .otherwise(F.col("reason")).alias("reason")))
-    evts = events.change_events(requests, inserted, cust_outcome, sell_outcome, repl_outcome,
-                                del_outcome, created, cancel_outcome)
-    result = {name: _stored(spark, df, f"{out}/{name}") for name, df in tables.items()}
-    result["outcome"] = _stored(spark, outcome, f"{out}/outcome")
-    result["outcome"].where("NOT accepted").write.mode("overwrite").parquet(f"{out}/rejected")
-    result["events"] = _stored(spark, evts, f"{out}/events")
-    return result
-
-
-def _creates_of(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchase creates of ``requests`` priced against ``products``."""
-    return changes.purchase_creates(requests, products)
-
-
-def apply_change_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every request in the log after a full replay."""
-    return replay_request_log(spark, root)["outcome"]
-
-
-def change_events(spark: SparkSession, root: str) -> DataFrame:
-    """The outgoing event of every accepted change."""
-    return replay_request_log(spark, root)["events"]

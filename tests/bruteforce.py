@@ -203,6 +203,7 @@ FIELDS = {
     "products": [("name", "string", True), ("description", "string", True),
                  ("category", "string", True), ("price", "number", True),
                  ("stock", "integer", True), ("image", "string", False)],
+    "sellers": [(n, "string", True) for n in ("name", "email", "phone", "address")],
 }
 
 
@@ -494,3 +495,111 @@ def cancel_purchases(root):
                 if prod in prods:
                     returned[prod] = returned.get(prod, 0) + q
     return {p: (u, (prods[p]["stock"] or 0) + u) for p, u in returned.items()}
+
+
+def _time(text):
+    import datetime as dt
+    return _utc(dt.datetime.fromisoformat(text))
+
+
+def request_log(root):
+    """Walk the whole log once: (refused requests with reasons, purchases left, customer versions)."""
+    con = duck(root)
+    people = {"customer": {k: dict(v) for k, v in current_customers(con).items()},
+              "seller": {r[0]: dict(zip(["seller_id", "name", "email", "phone", "address", "created_at"], r))
+                         for r in con.execute("SELECT * FROM sellers").fetchall()}}
+    next_id = {e: max(rows, default=0) + 1 for e, rows in people.items()}
+    products = {p: {"stock": r["stock"] or 0, "price": r["price"]} for p, r in current_products(con).items()}
+    rows = [dict(zip(("purchase_id", "customer_id", "product_id", "seller_id", "quantity", "price_at_time", "purchased_at"), r), seq=None, total_price=None)
+            for r in con.execute("""SELECT DISTINCT purchase_id, customer_id, product_id, seller_id, quantity, price_at_time, purchased_at, purchase_date
+                                    FROM raw_purchases WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND purchased_at IS NOT NULL""").fetchall()
+            for r in [r[:7]]]
+    by_purchase, by_ref = {}, {}
+    for row in rows:
+        by_purchase.setdefault(row["purchase_id"], []).append(row)
+        for e in ("customer", "seller", "product"):
+            by_ref.setdefault((e, row[f"{e}_id"]), []).append(row)
+    fields = {"customer": ("first_name", "last_name", "email", "phone"), "seller": ("name", "email", "phone", "address")}
+    history = {cid: [dict(r, from_seq=None, to_seq=None)] for cid, r in people["customer"].items()}
+    refused = {}
+
+    def judge(seq, entity, action, target, body, at):
+        v = None if action == "delete" else _obj(body)
+        if (entity, action) not in {(e, a) for e in people for a in ("create", "patch", "delete")} | {
+                ("product", "create"), ("product", "replace"), ("product", "delete"), ("purchase", "create"), ("purchase", "delete")}:
+            return "invalid"
+        if action != "delete":
+            if v is None:
+                return "invalid"
+            if action == "patch":
+                given = {f: v[f] for f in fields[entity] if f in v and (entity == "seller" or v[f] is not None)}
+                if entity == "customer" and (any(not isinstance(x, str) for x in given.values()) or any(len(x) > LENGTHS[f] for f, x in given.items())):
+                    return "invalid"
+                given = {f: x if x is None or isinstance(x, str) else json.dumps(x) for f, x in given.items()}
+                if given.get("email") is not None and not EMAIL.match(given["email"]):
+                    return "invalid"
+            elif record_errors(v, f"{entity}s"):
+                return "invalid"
+        if entity in people:
+            current, key = people[entity], next((k for k in ([int(target)] if (target or "").lstrip("-").isdigit() else []) if str(k) == target), None)
+            if action != "create" and key not in current:
+                return f"{entity.capitalize()} not found"
+            if action == "delete":
+                del current[key]
+                for row in by_ref.get((entity, key), []):
+                    row[f"{entity}_id"] = None
+                if entity == "customer":
+                    history[key][-1]["to_seq"] = seq
+                return None
+            new = {f: v.get(f) for f in fields[entity]} if action == "create" else given
+            if new.get("email") is not None and any(r["email"] == new["email"] for k, r in current.items() if action == "create" or k != key):
+                return "duplicate_email"
+            if action == "create":
+                key, next_id[entity] = next_id[entity], next_id[entity] + 1
+                current[key] = {f"{entity}_id": key, "created_at": at}
+            current[key].update(new)
+            if entity == "customer":
+                if action == "patch":
+                    history[key][-1]["to_seq"] = seq
+                history.setdefault(key, []).append(dict(current[key], from_seq=seq, to_seq=None))
+            return None
+        if entity == "product":
+            if action == "create":
+                return None
+            if target not in products:
+                return "Product not found"
+            if action == "delete":
+                del products[target]
+                for row in by_ref.get(("product", target), []):
+                    row["product_id"] = None
+            else:
+                products[target] = {"stock": v["stock"], "price": v["price"]}
+            return None
+        if action == "delete":
+            if target is None or target not in by_purchase:
+                return "Purchase not found"
+            for row in by_purchase.pop(target):
+                row["gone"] = True
+                if row["product_id"] in products:
+                    products[row["product_id"]]["stock"] += row["quantity"] or 0
+            return None
+        product = products.get(v["product_id"])
+        if product is None:
+            return "Product not found"
+        if product["stock"] < v["quantity"]:
+            return "Not enough stock available"
+        if v["customer_id"] not in people["customer"] or v["seller_id"] not in people["seller"]:
+            return "unknown_reference"
+        product["stock"] -= v["quantity"]
+        price = v.get("price_at_time") or product["price"]
+        row = {"seq": seq, "customer_id": v["customer_id"], "product_id": v["product_id"], "seller_id": v["seller_id"], "quantity": v["quantity"],
+               "price_at_time": price, "total_price": None if price is None else price * v["quantity"], "purchased_at": _time(v["purchased_at"]) if v.get("purchased_at") else at}
+        rows.append(row)
+        for e in ("customer", "seller", "product"):
+            by_ref.setdefault((e, row[f"{e}_id"]), []).append(row)
+        return None
+
+    for request in con.execute("SELECT seq, entity, action, target_id, body, requested_at FROM change_requests ORDER BY seq").fetchall():
+        if (reason := judge(*request[:5], _utc(request[5]))) is not None:
+            refused[request[0]] = reason
+    return refused, [r for r in rows if not r.get("gone")], [v for versions in history.values() for v in versions]

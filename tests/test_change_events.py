@@ -1,53 +1,70 @@
-"""The full request-log replay: every request judged once, one event per accepted change."""
+"""The whole request log in one order against a walk through it, one request at a time."""
 
 import json
+import os
 import tempfile
+from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
 
-from basketry.plans import changes
+from basketry.plans.requestlog import Replay
+from tests import bruteforce
 
 
-def test_replay_outcomes_and_events(spark, sf001):
-    out = changes.replay_request_log(spark, sf001, out=tempfile.mkdtemp(prefix="log-"))
-    outcome = out["outcome"].collect()
-    requests = changes._State(spark, sf001).requests.count()
-    assert len(outcome) == requests == len({r["seq"] for r in outcome})
-    assert all(r["accepted"] == (r["reason"] is None) for r in outcome)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def both(spark, request):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return Replay(spark, root, tempfile.mkdtemp(prefix="log-")).run(), bruteforce.request_log(root), root
 
+
+def test_refused_requests_and_reasons(both):
+    out, (refused, _, _), root = both
+    got = {r["seq"]: r["reason"] for r in out["rejected"].collect()}
+    assert {k: (got.get(k), refused.get(k)) for k in got.keys() | refused.keys() if got.get(k) != refused.get(k)} == {}
+    assert out["outcome"].count() == bruteforce.duck(root).execute("SELECT count(*) FROM change_requests").fetchone()[0]
+
+
+def test_purchases_after_the_last_request(both):
+    out, (_, purchases, _), _ = both
+    fields = ("seq", "customer_id", "product_id", "seller_id", "quantity", "price_at_time", "total_price", "purchased_at")
+
+    def rounded(row):
+        return tuple(round(x, 6) if isinstance(x, float) else bruteforce._utc(x) if f == "purchased_at" else x for f, x in ((f, row[f]) for f in fields))
+
+    got, want = Counter(map(rounded, out["purchases"].collect())), Counter(map(rounded, purchases))
+    assert list((got - want).items())[:3] == list((want - got).items())[:3] == []
+
+
+def test_customer_versions_follow_each_other(both):
+    out, (_, _, versions), _ = both
+    fields = ("customer_id", "from_seq", "to_seq", "first_name", "last_name", "email", "phone")
+    got = Counter(tuple(r[f] for f in fields) for r in out["customer_history"].collect())
+    assert got == Counter(tuple(v[f] for f in fields) for v in versions)
+    assert out["customers"].count() == sum(v["to_seq"] is None for v in versions)
+
+
+def test_one_event_per_accepted_change(both):
+    out, (_, _, versions), _ = both
+    emitting = {r["seq"] for r in out["outcome"].where("accepted").collect() if not (r["entity"] == "seller" and r["action"] != "create")}
     events = out["events"].collect()
-    accepted = {r["seq"] for r in outcome if r["accepted"]}
-    emitting = {r["seq"] for r in outcome if r["accepted"]
-                and not (r["entity"] == "seller" and r["action"] in ("patch", "delete"))}
-    assert {e["seq"] for e in events} == emitting <= accepted
-    assert len(events) == len(emitting)
+    assert len(events) == len(emitting) and {e["seq"] for e in events} == emitting
+    customers = {v["from_seq"]: v for v in versions}
     for e in events:
         body = json.loads(e["value"])
-        if e["action"] == "delete" and e["entity"] in ("product", "purchase"):
+        if e["action"] == "delete" and e["entity"] != "customer":
             assert body == {"id": e["key"], "deleted": True}
-        elif e["entity"] == "customer" and e["action"] in ("patch", "delete"):
-            assert body["operation"] == ("update" if e["action"] == "patch" else "delete")
+        elif e["entity"] == "customer" and e["action"] != "delete":
+            now = customers[e["seq"]]
+            assert all(body[f] == now[f] for f in ("customer_id", "first_name", "last_name", "email", "phone"))
+            assert (body["created_at"] is None) == (now["created_at"] is None)
+            assert body.get("operation") == ("update" if e["action"] == "patch" else None)
         elif e["action"] == "create":
-            assert e["key"] and (str(body.get("id")) == e["key"]
-                                 or str(body.get("customer_id")) == e["key"])
-
-    tables = {name: out[name] for name in ("customers", "sellers", "products", "purchases")}
-    assert tables["customers"].select("customer_id").distinct().count() == \
-        tables["customers"].count()
-    assert tables["sellers"].select("seller_id").distinct().count() == tables["sellers"].count()
-    assert tables["products"].select("product_id").distinct().count() == \
-        tables["products"].count()
-
-
-def test_replay_patches_see_earlier_deletes(spark, sf001):
-    from tests import bruteforce
-
-    want = bruteforce.patch_customers(sf001, with_deletes=True)
-    out = changes.replay_request_log(spark, sf001, out=tempfile.mkdtemp(prefix="log-"))
-    stored = set(bruteforce.current_customers(bruteforce.duck(sf001)))
-    got = {r["customer_id"]: r.asDict() for r in out["customers"].collect()
-           if r["customer_id"] in stored}
-    assert set(got) == set(want)
-    for cid, row in want.items():
-        for f in ("first_name", "last_name", "email", "phone"):
-            assert got[cid][f] == row[f], (cid, f)
+            assert e["key"] == str(body["id"])
+
+
+def test_nothing_names_a_deleted_record(both):
+    out, _, _ = both
+    deleted = out["outcome"].where("accepted AND action = 'delete'")
+    for entity in ("customer", "seller", "product"):
+        gone = deleted.where(f"entity = '{entity}'").selectExpr("target_id AS gone")
+        assert out["purchases"].join(gone, out["purchases"][f"{entity}_id"].cast("string") == gone["gone"], "left_semi").count() == 0
