@@ -20,6 +20,7 @@ from basketry.operators import bulk, clean, enrich, events, marts, windows
 from basketry.plans import live, stores
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources import files, sinks
+from basketry.sources.ledger import land_new_files
 from basketry.sources.tables import Tables, table_path
 from basketry.streaming import landing
 from basketry.streaming.sources import read_topic
@@ -84,15 +85,6 @@ def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def land_once(source: DataFrame, raw: str) -> None:
-    """Write a stored table as one load under ``raw``, unless the same files have landed before."""
-    seen = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    mark = seen.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*seen.columns)), F.lit(0)))).first()[0]
-    load = f"{raw}/load={mark}"
-    if not files.exists(f"{load}/_SUCCESS"):
-        source.write.mode("overwrite").parquet(load)
-
-
 def stage_customers(spark: SparkSession, lake: str, as_of: dt.datetime) -> None:
     """Replace the month's customers in STAGE by its export, if every file of that is valid."""
     raw = f"{lake}/raw/customers"
@@ -115,7 +107,8 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
     4. Give each landed file a verdict, kept under ``verdicts``; valid ones go to STAGE.
     5. Reload the daily and monthly statistics marts from STAGE purchases
        (uncleaned) and replace the fact table partitioned by year, month, day.
-    Source files that landed before are not landed again, so a rerun adds nothing.
+    Every source file lands once, however many others join it later, so a
+    rerun adds nothing and a grown source adds only what is new.
     A missing entity is skipped; the job stops only when all three are missing.
     Returns the daily statistics mart.
     """
@@ -136,13 +129,14 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
             stage_customers(spark, lake, as_of)
     entities = []
     if snapshots is not None:
-        land_once(snapshots, f"{raw}/products")
+        land_new_files(snapshots, f"{raw}/products")
         entities.append(("products", files.PRODUCT_REQUIRED))
     if purchases is not None:
-        land_once(purchases, f"{raw}/purchases")
+        land_new_files(purchases, f"{raw}/purchases")
         entities.append(("purchases", PURCHASE_REQUIRED))
     if messages is not None:
-        stream = read_topic(spark, root, glob="purchase_messages.parquet")
+        topic = table_path(root, "purchase_messages")
+        stream = read_topic(spark, topic) if files.is_folder(topic) else read_topic(spark, root, glob="purchase_messages.parquet")
         landing.drain_topic(spark, stream, f"{raw}/purchases_stream", f"{raw}/rejects",
                             f"{lake}/_checkpoints/landing")
         entities.append(("purchases_stream", PURCHASE_REQUIRED))
@@ -173,6 +167,20 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
     return empty
 
 
+def run_daily_changes(spark: SparkSession, root: str, lake: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Run the daily job and return the statistics of the dates that it added purchases to."""
+    before, kept = f"{lake}/marts/daily", new_run_dir(spark, "daily_before")
+    if files.exists(before):
+        spark.read.parquet(before).write.parquet(kept)
+    else:
+        marts.daily_purchase_stats(spark.createDataFrame([], schemas.RAW_PURCHASES)).write.parquet(kept)
+    now = run_daily(spark, root, lake, as_of)
+    old = spark.read.schema(now.schema).parquet(kept).select(F.col("purchase_date").alias("_date"), F.col("total_purchases").alias("_before"))
+    # Staged purchases are only ever added, so a date has changed exactly when its count has grown.
+    return (now.join(old, now["purchase_date"].eqNullSafe(old["_date"]), "left")
+            .where(F.col("total_purchases") > F.coalesce("_before", F.lit(0))).select(now.columns))
+
+
 # ------------------------------------------------------------------- ingest
 
 def run_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:

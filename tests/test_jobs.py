@@ -36,6 +36,37 @@ def test_run_daily_counts_landed_and_staged_rows(spark, sf001):
     assert facts.count() == raw + landed
 
 
+def test_run_daily_lands_only_new_files(spark, sf001):
+    """A source grows by a file with ten rows: ten purchases more, and nothing on a rerun or after a stop half-way."""
+    import shutil
+
+    from basketry.sources.tables import Tables
+
+    root, lake = tempfile.mkdtemp(prefix="growing-"), tempfile.mkdtemp(prefix="daily-")
+    table = os.path.join(root, "raw_purchases.parquet")
+    source = Tables(spark, sf001).raw_purchases
+    rows = spark.createDataFrame(source.where("purchased_at IS NOT NULL").limit(200).collect(), source.schema)
+
+    def run():
+        changed = jobs.run_daily_changes(spark, root, lake).collect()
+        return sum(r["total_purchases"] for r in spark.read.parquet(f"{lake}/marts/daily").collect()), len(changed)
+
+    rows.write.parquet(table)
+    assert run()[0] == 200
+    rows.limit(10).write.mode("append").parquet(table)
+    total, changed = run()
+    assert total == 210 and 1 <= changed <= 10
+    assert run() == (210, 0)
+    rows.limit(3).write.mode("append").parquet(table)
+    assert run()[0] == 213
+    # As if the last load had been planned but stopped while it was written.
+    for layer in ("raw", "stage"):
+        shutil.rmtree(f"{lake}/{layer}/purchases/load=3")
+    rows.limit(4).write.mode("append").parquet(table)
+    assert run()[0] == 217
+    assert spark.read.parquet(f"{lake}/raw/purchases").count() == 217
+
+
 def test_run_ingest_lands_each_record_once(spark, sf001):
     lake = tempfile.mkdtemp(prefix="ingest-")
     accepted = ingest.default_bulk_purchases(spark, sf001).count()
