@@ -1,4 +1,4 @@
-"""End-to-end jobs: nightly marts, the daily landing job, ingest and live windows.
+"""End-to-end jobs: nightly marts, the daily landing job, ingest, stage load and monitoring.
 
 Scheduling is left to the caller (cron, a workflow tool, spark-submit).
 Every job writes under ``lake`` (a fresh run folder under the session's work
@@ -23,7 +23,7 @@ from basketry.sources import files, sinks
 from basketry.sources.ledger import land_new_files
 from basketry.sources.tables import Tables, table_path
 from basketry.streaming import landing
-from basketry.streaming.sources import read_topic
+from basketry.streaming.sources import read_topic, read_topic_table
 
 RFM_AS_OF = dt.date(2027, 1, 1)
 
@@ -135,8 +135,7 @@ def run_daily(spark: SparkSession, root: str, lake: str | None = None,
         land_new_files(purchases, f"{raw}/purchases")
         entities.append(("purchases", PURCHASE_REQUIRED))
     if messages is not None:
-        topic = table_path(root, "purchase_messages")
-        stream = read_topic(spark, topic) if files.is_folder(topic) else read_topic(spark, root, glob="purchase_messages.parquet")
+        stream = read_topic_table(spark, table_path(root, "purchase_messages"))
         landing.drain_topic(spark, stream, f"{raw}/purchases_stream", f"{raw}/rejects",
                             f"{lake}/_checkpoints/landing")
         entities.append(("purchases_stream", PURCHASE_REQUIRED))
@@ -218,22 +217,7 @@ def run_ingest(spark: SparkSession, root: str, lake: str | None = None) -> DataF
     return landing.read_landed(spark, f"{lake}/raw/purchases")
 
 
-# --------------------------------------------------------------------- live
-
-def run_live(spark: SparkSession, root: str) -> DataFrame:
-    """The window table the live job holds after reading the whole topic.
-
-    Computed as a batch replay of the stream with ten-minute triggers of at
-    most 10,000 messages; ``basketry.streaming.live.start`` runs the same
-    computation continuously.
-    """
-    return live.live_windows(spark, root)
-
-
-def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
-    """The top-categories rollup over the live window table after the last batch."""
-    return windows.top_categories(live.live_windows(spark, root))
-
+# --------------------------------------------------------------- monitoring
 
 def stream_monitor_report(spark: SparkSession, root: str,
                           as_of: dt.datetime = live.ACTIVITY_AS_OF) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports over the purchase topic: decoding, enrichment, windows and rollups.
 
-These read the topic as a table (a batch over all messages).  The continuous
-version of the same computation is ``basketry.streaming.live``.
+Most read the topic as a table (a batch over all messages).  The last three run
+the live job as a stream and return what it stored.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from basketry.operators import clean, enrich, windows
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources import messages as msg
-from basketry.sources.tables import Tables
-from basketry.streaming import replay
+from basketry.sources.tables import Tables, table_path
+from basketry.streaming import catchup, live as job
+from basketry.streaming.sources import read_topic_table
 
 UTC = dt.timezone.utc
 ACTIVITY_AS_OF = dt.datetime(2026, 12, 31, tzinfo=UTC)
@@ -100,17 +101,25 @@ def latest_hours(spark: SparkSession, root: str,
     return windows.latest_hours(hourly_activity(spark, root, as_of))
 
 
-def live_contributions(spark: SparkSession, root: str) -> DataFrame:
+def live_store(spark: SparkSession, root: str) -> str:
+    """Run the live job over the whole topic; returns the folder of the tables it keeps."""
+    store = new_run_dir(spark, "live")
     t = _tables(spark, root)
-    batches = replay.assign_batches(t.purchase_messages, new_run_dir(spark, "live_batches"))
-    events = replay.batch_watermarks(categorised_events(spark, root), batches)
-    return replay.window_contributions(events)
+    topic = read_topic_table(spark, table_path(root, "purchase_messages"))
+    catchup.start(topic, clean.clean_products(t.product_snapshots), store, f"{store}/_checkpoint").awaitTermination()
+    return store
 
 
-def live_windows(spark: SparkSession, root: str) -> DataFrame:
-    """The window table the live job holds after reading the whole topic."""
-    return replay.replay_windows(live_contributions(spark, root))
+def run_live(spark: SparkSession, root: str) -> DataFrame:
+    """The window table that the live job keeps, after it has read the whole topic."""
+    return job.current_windows(spark, live_store(spark, root))
+
+
+def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """The top-categories rollup as the live job last refreshed it."""
+    return job.current_rollup(spark, live_store(spark, root), "top_categories")
 
 
 def drop_late_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return replay.dropped_events(live_contributions(spark, root))
+    """Events that the live job counted in some of their windows only, or in none."""
+    return catchup.late_events(spark, live_store(spark, root))

@@ -18,6 +18,7 @@ and would double count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,7 +57,7 @@ def windowed(stream: DataFrame, products: DataFrame, watermark: str = WATERMARK)
                           "total_amount", "total_quantity"))
 
 
-def _numbered_folders(folder: str, prefix: str) -> list[int]:
+def numbered_folders(folder: str, prefix: str) -> list[int]:
     """Numbers N of the sub-folders named ``prefix=N`` (none when the folder is absent)."""
     from pyarrow import fs
 
@@ -70,6 +71,8 @@ def _numbered_folders(folder: str, prefix: str) -> list[int]:
 
 WINDOW_STORE_COLUMNS = ["product_category", "window_start", "window_end", "cnt",
                         "total_amount", "total_quantity", "processed_at"]
+WINDOW_STORE_SCHEMA = ("product_category string, window_start timestamp, window_end timestamp, cnt long, "
+                       "total_amount double, total_quantity long, processed_at timestamp")
 
 
 def newest_snapshot(store: str, before: int | None = None) -> int:
@@ -78,20 +81,23 @@ def newest_snapshot(store: str, before: int | None = None) -> int:
     A stop can leave a half-written snapshot, which lacks the mark of a finished write.
     """
     folder = f"{store}/windows_snapshot"
-    for upto in reversed(_numbered_folders(folder, "upto")):
+    for upto in reversed(numbered_folders(folder, "upto")):
         if (before is None or upto < before) and exists(f"{folder}/upto={upto}/_SUCCESS"):
             return upto
     return -1
 
 
-def current_windows(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+def current_windows(spark: SparkSession, store: str, before: int | None = None,
+                    last: int | None = None) -> DataFrame:
     """The stored window table: the newest emission per category and window.
 
-    ``before`` leaves out snapshots from that batch on, so that they can be written anew.
+    ``before`` leaves out snapshots from that batch on, so that they can be written anew;
+    ``last`` is the last batch to read, all when absent.  A store without batches has no rows.
     """
     upto = newest_snapshot(store, before)
-    deltas = [b for b in _numbered_folders(f"{store}/windows", "batch_id") if b > upto]
-    parts = []
+    deltas = [b for b in numbered_folders(f"{store}/windows", "batch_id")
+              if b > upto and (last is None or b <= last)]
+    parts = [spark.createDataFrame([], WINDOW_STORE_SCHEMA).withColumn("batch_id", F.lit(-1))]
     if deltas:
         parts.append(spark.read.option("basePath", f"{store}/windows")
                      .parquet(*[f"{store}/windows/batch_id={b}" for b in deltas])
@@ -124,30 +130,39 @@ ROLLUPS = {
 
 def refresh_rollups(spark: SparkSession, store: str, batch_id: int) -> None:
     """Recompute the four rollups over all current windows, versioned by batch."""
-    current = current_windows(spark, store)
-    for name, build in ROLLUPS.items():
-        (build(current).withColumn("batch_id", F.lit(batch_id))
-                       .write.mode("overwrite")
-                       .parquet(f"{store}/rollups/{name}/batch_id={batch_id}"))
+    current = current_windows(spark, store).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, build in ROLLUPS.items():
+            (build(current).withColumn("batch_id", F.lit(batch_id))
+                           .write.mode("overwrite")
+                           .parquet(f"{store}/rollups/{name}/batch_id={batch_id}"))
+    finally:
+        current.unpersist()
 
 
 def current_rollup(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A rollup as of its newest refresh (only that version is read)."""
-    newest = _numbered_folders(f"{store}/rollups/{name}", "batch_id")[-1]
-    return spark.read.parquet(f"{store}/rollups/{name}/batch_id={newest}").drop("batch_id")
+    versions = numbered_folders(f"{store}/rollups/{name}", "batch_id")
+    if not versions:
+        return ROLLUPS[name](current_windows(spark, store))
+    return spark.read.parquet(f"{store}/rollups/{name}/batch_id={versions[-1]}").drop("batch_id")
+
+
+def store_windows(changed: DataFrame, store: str, batch_id: int) -> None:
+    """Store the changed windows of a batch, then refresh the rollups."""
+    (changed.withColumn("processed_at", F.current_timestamp())
+            .write.mode("overwrite")
+            .parquet(f"{store}/windows/batch_id={batch_id}"))
+    if batch_id - newest_snapshot(store, before=batch_id) >= SNAPSHOT_EVERY:
+        snapshot_windows(changed.sparkSession, store, batch_id)
+    refresh_rollups(changed.sparkSession, store, batch_id)
 
 
 def upsert_windows(store: str):
-    """foreachBatch sink: store the changed windows of a batch, then refresh rollups."""
+    """foreachBatch sink of the running totals per window."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        (batch.withColumn("processed_at", F.current_timestamp())
-              .write.mode("overwrite")
-              .parquet(f"{store}/windows/batch_id={batch_id}"))
-        if batch_id - newest_snapshot(store, before=batch_id) >= SNAPSHOT_EVERY:
-            snapshot_windows(batch.sparkSession, store, batch_id)
-        refresh_rollups(batch.sparkSession, store, batch_id)
+        if not batch.isEmpty():
+            store_windows(batch, store, batch_id)
     return sink
 
 

@@ -1,9 +1,9 @@
-"""What the live window job stores, recomputed as one batch plan.
+"""Judge many ten-minute slices of the purchase topic at once.
 
 The live job reads the topic in micro-batches; its result depends on the
-batch boundaries because the watermark only moves between batches.  For a
-backfill, or to check a running job, the same table can be computed in one
-pass once the boundaries are fixed:
+batch boundaries because the watermark only moves between batches.  A trigger
+that has a backlog to work off can give the result of one trigger per slice
+once the boundaries are fixed:
 
 * batch k holds the messages whose broker time falls in the k-th trigger
   interval since the epoch, cut into chunks of at most ``max_per_batch``
@@ -16,7 +16,8 @@ pass once the boundaries are fixed:
 Only intervals with more than ``max_per_batch`` messages need ranking, so
 the usual case costs one aggregate; those that do are numbered with the
 range-partitioned numbering (no interval is ranked by a single task).  The
-per-batch watermark table has one row per batch.
+per-batch watermark table has one row per batch.  ``seen`` and ``earlier``
+carry on from what was judged before, which may end in the middle of a slice.
 """
 
 from __future__ import annotations
@@ -34,37 +35,52 @@ MAX_PER_BATCH = 10_000
 
 
 def assign_batches(messages: DataFrame, scratch: str, trigger_micros: int = TRIGGER_MICROS,
-                   max_per_batch: int = MAX_PER_BATCH) -> DataFrame:
+                   max_per_batch: int = MAX_PER_BATCH, seen: DataFrame | None = None) -> DataFrame:
     """msg_offset -> (interval, chunk) of the micro-batch that reads it.
 
-    ``scratch`` is a folder for numbering the messages of crowded intervals.
+    ``scratch`` is a folder for numbering the messages of crowded intervals;
+    ``seen`` (interval, seen) counts the messages judged before.
     """
     tagged = messages.select(
         "msg_offset",
         F.floor(F.unix_micros("msg_ts") / F.lit(trigger_micros)).alias("interval"))
     sizes = tagged.groupBy("interval").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.lit(0).cast("long")
+    if seen is not None:
+        sizes, before = sizes.join(seen, "interval", "left"), F.coalesce("seen", before)
+    sizes = sizes.withColumn("_seen", before)
+    fits = F.col("_n") + F.col("_seen") <= max_per_batch
+    if sizes.where(~fits).isEmpty():
+        return tagged.withColumn("chunk", F.lit(0).cast("long"))
     with_size = tagged.join(sizes, "interval")
-    small = with_size.where(F.col("_n") <= max_per_batch).select(
+    small = with_size.where(fits).select(
         "msg_offset", "interval", F.lit(0).cast("long").alias("chunk"))
-    crowded = with_size.where(F.col("_n") > max_per_batch).select("msg_offset", "interval")
+    crowded = with_size.where(~fits).select("msg_offset", "interval", "_seen")
     numbered = with_serial(crowded, ["interval", "msg_offset"], "_g", scratch)
     firsts = numbered.groupBy("interval").agg(F.min("_g").alias("_first"))
     large = (numbered.join(firsts, "interval")
                      .select("msg_offset", "interval",
-                             F.floor((F.col("_g") - F.col("_first")) / F.lit(max_per_batch))
+                             F.floor((F.col("_g") - F.col("_first") + F.col("_seen")) / F.lit(max_per_batch))
                               .cast("long").alias("chunk")))
     return small.unionByName(large)
 
 
-def batch_watermarks(events: DataFrame, batches: DataFrame, delay: str = DELAY) -> DataFrame:
-    """Events with the watermark their micro-batch runs under (null in the first batch)."""
+def batch_watermarks(events: DataFrame, batches: DataFrame, delay: str = DELAY,
+                     earlier: DataFrame | None = None) -> DataFrame:
+    """Events with the watermark their micro-batch runs under (null in the first batch).
+
+    ``earlier`` (interval, chunk, max_time) has the greatest event times judged before.
+    """
     ev = events.join(batches, "msg_offset")
-    per_batch = ev.groupBy("interval", "chunk").agg(F.max("purchased_at").alias("_max_t"))
+    times = ev.select("interval", "chunk", F.col("purchased_at").alias("max_time"))
+    if earlier is not None:
+        times = times.unionByName(earlier.select(times.columns))
+    per_batch = times.groupBy("interval", "chunk").agg(F.max("max_time").alias("_max_t"))
     # One row per micro-batch: a running maximum over earlier batches.
-    earlier = Window.orderBy("interval", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    preceding = Window.orderBy("interval", "chunk").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         "interval", "chunk",
-        (F.max("_max_t").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        (F.max("_max_t").over(preceding) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
     return ev.join(marks, ["interval", "chunk"])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.schemas import PURCHASE_MESSAGES
+from basketry.sources.files import is_folder
 
 MAX_PER_TRIGGER = 10_000
 
@@ -35,3 +36,11 @@ def read_topic(spark: SparkSession, folder: str | None = None, *, kafka: dict |
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.load(folder)
+
+
+def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
+    """Streaming DataFrame of a landed topic table, which is one Parquet file or a folder that grows."""
+    if is_folder(path):
+        return read_topic(spark, path)
+    folder, name = path.rsplit("/", 1)
+    return read_topic(spark, folder, glob=name)

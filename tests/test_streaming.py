@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import windows
 from basketry.sources import messages as msg
-from basketry.streaming import landing, live, replay
+from basketry.streaming import catchup, landing, live, replay
 from basketry.streaming.sources import read_topic
 
 UTC = dt.timezone.utc
@@ -180,13 +180,72 @@ def test_only_committed_stream_files_are_promoted(spark):
     raw = os.path.join(base, "raw")
     landing.drain_topic(spark, read_topic(spark, topic), raw, os.path.join(base, "rejects"),
                         os.path.join(base, "ck"))
-    committed = files.list_parquet_files(spark, raw)
+    def listed():
+        return sorted(r["full_path"] for r in files.landed_files(spark, raw).collect())
+
+    committed = listed()
     assert committed
     # A file the sink never committed, as a half-finished write would leave.
     stray = os.path.join(raw, "part-99999-unfinished.parquet")
     shutil.copy(committed[0].replace("file:", ""), stray)
-    assert files.list_parquet_files(spark, raw) == committed
+    assert listed() == committed
     verdicts = {r["path"]: r["verdict"] for r in files.validate_files(
         spark, raw, ["customer_id", "product_id"]).collect()}
     assert "part-99999-unfinished.parquet" not in verdicts
     assert set(verdicts.values()) == {"valid"}
+
+
+def test_catching_up_equals_one_trigger_per_slice(spark, products):
+    """The backlog job stores what Spark's own watermark keeps with one trigger per slice, over a restart too."""
+    base = tempfile.mkdtemp(prefix="catch-up-")
+    topic, one, many = (os.path.join(base, name) for name in ("topic", "one", "many"))
+
+    def catch_up():
+        stream = read_topic(spark, topic, files_per_trigger=2)
+        catchup.start(stream, products, many, f"{many}/ck").awaitTermination()
+
+    nxt = _write_topic(topic, BATCHES[:3])
+    catch_up()
+    _write_topic(topic, BATCHES[3:], start_offset=nxt)
+    catch_up()
+    catch_up()
+    _run(spark, topic, products, one, f"{one}/ck")
+    assert _rows(live.current_windows(spark, many)) == _rows(live.current_windows(spark, one))
+    late = {(r["purchased_at"].strftime("%H:%M"), r["windows_counted"], r["windows_dropped"])
+            for r in catchup.late_events(spark, many).collect()}
+    assert late == {("10:07", 0, 6), ("12:15", 2, 4)}
+    for name in live.ROLLUPS:
+        got, want = ([tuple(r) for r in live.current_rollup(spark, store, name).drop("updated_at").collect()]
+                     for store in (many, one))
+        assert sorted(got) == sorted(want)
+    # Each part of the made-up topic begins with one marker and one broken message.
+    assert sorted(r["kind"] for r in spark.read.parquet(f"{many}/rejects").collect()) == ["delete"] * 2 + ["malformed"] * 2
+
+
+def test_a_slice_read_in_two_triggers_is_cut_where_one_trigger_would_cut_it(spark, products):
+    base = tempfile.mkdtemp(prefix="catch-up-cut-")
+    # Made-up slice of five events: with two per chunk, the last one is judged after 14:00 was seen.
+    times = [_t(10, 1), _t(10, 2), _t(14, 0), _t(10, 3), _t(10, 4)]
+    tables = []
+    for name, cuts in (("whole", [5]), ("parts", [1, 4, 5])):
+        topic, store, at = os.path.join(base, name), os.path.join(base, name + "-store"), 0
+        for n, cut in enumerate(cuts):
+            events = [json.dumps({"product_id": "p1", "quantity": 1, "price_at_time": 1.0,
+                                  "purchased_at": t.strftime("%Y-%m-%dT%H:%M:%S")}).encode() for t in times[at:cut]]
+            rows = [(at + i, 0, _t(14, 5), e) for i, e in enumerate(events)]
+            (spark.createDataFrame(rows, "msg_offset long, msg_partition int, msg_ts timestamp, value binary")
+             .coalesce(1).write.mode("append").parquet(topic))
+            at = cut
+            catchup.start(read_topic(spark, topic), products, store, f"{store}/ck", max_per_slice=2).awaitTermination()
+        tables.append(_rows(live.current_windows(spark, store)))
+        assert [r["msg_offset"] for r in catchup.late_events(spark, store).collect()] == [4]
+    assert tables[0] == tables[1]
+
+
+def test_an_empty_topic_leaves_empty_tables(spark, products):
+    base = tempfile.mkdtemp(prefix="catch-up-empty-")
+    spark.createDataFrame([], "msg_offset long, msg_partition int, msg_ts timestamp, value binary").write.parquet(f"{base}/topic")
+    catchup.start(read_topic(spark, f"{base}/topic"), products, f"{base}/store", f"{base}/ck").awaitTermination()
+    assert live.current_windows(spark, f"{base}/store").count() == 0
+    assert live.current_rollup(spark, f"{base}/store", "top_categories").count() == 0
+    assert catchup.late_events(spark, f"{base}/store").count() == 0
