@@ -9,11 +9,13 @@ from counts over all training documents.
 
 The softmax is trained over all training documents: every task runs gradient
 steps on its own documents, the tasks' weights are averaged, and the next
-round starts from the average.
+round starts from the average.  The weight table grows with the text as the
+number of distinct words does, about with its square root.
 
 Counts never meet in one place.  Word occurrences travel, packed and sorted,
-to groups of words; a group counts its words and answers with one sum per
-document.  A very frequent word is one entry per document at most.
+to groups of words; a group counts its words and answers with one sum for
+each document that holds any of them.  A very frequent word is one entry per
+document at most.
 
 A null or empty text holds only the end mark.  Repeated rows are scored alike
 and each counts; with no training text every word is unknown.
@@ -34,8 +36,10 @@ from basketry.llm.wordhash import WordHasher, mix, slices
 
 #: Word classes; the last one is the end mark's own.
 CLASSES = 64
-#: Rows of the weight table, shared by all features.
-FEATURES = 1 << 13
+#: Fewest and most rows of the weight table; every task holds the whole table, 64 MB at most.
+ROWS = 1 << 10, 1 << 18
+#: Bytes of text that a task learns from for every byte of the weight table it sends.
+TEXT_PER_WEIGHT = 8
 ROUNDS, RATE, STEP_WORDS = 2, 0.5, 8192
 #: Text bytes whose distinct words meet in one group.
 GROUP_BYTES = 48 << 20
@@ -60,8 +64,13 @@ class Reader:
         return ids, bounds + np.arange(len(bounds))
 
 
-def features(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Weight rows of the three features of every word."""
+def table_rows(size: int) -> int:
+    """Rows of the weight table for ``size`` bytes of text: a power of two, up to four times the root of the size."""
+    return min(max(1 << int(4 * size**0.5).bit_length() >> 1, ROWS[0]), ROWS[1])
+
+
+def features(ids: np.ndarray, bounds: np.ndarray, table: int) -> np.ndarray:
+    """Rows of the three features of every word in a weight table of ``table`` rows."""
     def before(gap: int) -> np.ndarray:
         out = np.full(len(ids), END)
         out[gap:] = ids[:-gap]
@@ -72,19 +81,29 @@ def features(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
     one, two, low = before(1), before(2), np.uint64(CLASSES - 1)
     kinds = one, (one & low) << np.uint64(8) | two & low, two
-    return np.stack([mix(x + np.uint64(k << 60)) % np.uint64(FEATURES) for k, x in enumerate(kinds)]).astype(np.int64)
+    return np.stack([mix(x + np.uint64(k << 60)) % np.uint64(table) for k, x in enumerate(kinds)]).astype(np.int64)
 
 
-def log_classes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of every class at every position."""
-    z = weights[rows[0]] + weights[rows[1]] + weights[rows[2]]
+def _scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Score of every class at every position; the greatest is 0."""
+    z = weights[rows[0]] + weights[rows[1]]
+    z += weights[rows[2]]
     z -= z.max(1, keepdims=True)
-    return z - np.log(np.exp(z).sum(1, keepdims=True))
+    return z
+
+
+def log_classes(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Log probability of each position's class."""
+    z = _scores(weights, rows)
+    own = z[np.arange(len(classes)), classes]
+    return own - np.log(np.exp(z, out=z).sum(1))
 
 
 def update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step with rates that fall as a weight's gradients add up."""
-    slope = np.exp(log_classes(weights, rows))
+    slope = _scores(weights, rows)
+    np.exp(slope, out=slope)
+    slope /= slope.sum(1, keepdims=True)
     slope[np.arange(len(classes)), classes] -= 1
     for feature in rows:
         order = np.argsort(feature, kind="stable")
@@ -94,25 +113,28 @@ def update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes:
         weights[at] -= RATE * total / np.sqrt(squares[at] + 1)
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Weights after all rounds; ``texts`` has ``doc_id, _text``, and every row is used in one round."""
-    spark, weights = texts.sparkSession, np.zeros((FEATURES, CLASSES), np.float32)
+def train(texts: DataFrame, size: int) -> np.ndarray:
+    """Weights after all rounds; ``texts`` has ``doc_id, _text`` of about ``size`` bytes, and every row is used in one round."""
+    spark, table = texts.sparkSession, table_rows(size)
+    weights = np.zeros((table, CLASSES), np.float32)
+    # Every task sends a whole table, so more text a task keeps what travels in proportion to the text.
+    tasks = max(spark.sparkContext.defaultParallelism, groups_for(size, TEXT_PER_WEIGHT * weights.nbytes))
     for turn in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, squares, reader, seen = start.value.copy(), np.zeros((FEATURES, CLASSES), np.float32), Reader(), 0
+            own, squares, reader, seen = start.value.copy(), np.zeros_like(start.value), Reader(), 0
             for batch in batches:
                 listed = batch["_text"].tolist()
                 for a, b in slices(listed, SLICE_CHARS):
                     ids, bounds = reader(listed[a:b])
-                    rows, classes, seen = features(ids, bounds), (ids & END).astype(np.int64), seen + len(ids)
+                    rows, classes, seen = features(ids, bounds, table), (ids & END).astype(np.int64), seen + len(ids)
                     for first in range(0, len(ids), STEP_WORDS):
                         update(own, squares, rows[:, first:first + STEP_WORDS], classes[first:first + STEP_WORDS])
             if seen:
-                yield pd.DataFrame({"slab": np.arange(0, FEATURES, SLAB), "task": TaskContext.get().partitionId() % FANOUT,
+                yield pd.DataFrame({"slab": np.arange(0, table, SLAB), "task": TaskContext.get().partitionId() % FANOUT,
                                     "seen": float(seen), "total": [(own[i:i + SLAB] * seen).astype("<f4").tobytes()
-                                                                   for i in range(0, FEATURES, SLAB)]})
+                                                                   for i in range(0, table, SLAB)]})
 
         def add(group: pd.DataFrame) -> pd.DataFrame:
             total = np.zeros(SLAB * CLASSES, np.float64)
@@ -122,10 +144,10 @@ def train(texts: DataFrame) -> np.ndarray:
                                  "total": [total.astype("<f4").tobytes()]})
 
         schema = "slab int, task int, seen double, total binary"
-        share = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("_text")
+        share = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == turn).select("_text").coalesce(tasks)
         learned = share.mapInPandas(learn, schema)
         parts = learned.groupBy("slab", "task").applyInPandas(add, schema).groupBy("slab").applyInPandas(add, schema)
-        for row in parts.collect():  # the weight table: FEATURES x CLASSES numbers at any input size
+        for row in parts.collect():  # the weight table, of ROWS[1] rows at most
             mean = np.frombuffer(row["total"], "<f4") / row["seen"]
             weights[row["slab"]:row["slab"] + SLAB] = mean.reshape(-1, CLASSES)
         start.unpersist()
@@ -133,7 +155,7 @@ def train(texts: DataFrame) -> np.ndarray:
 
 
 OCCURRENCES = "part int, slice long, docs int, words binary, pairs binary, doc binary, times binary, learn binary, keys binary"
-SUMS = "slice long, docs int, keys binary, logs binary, known binary, class_tokens array<long>, class_words array<long>"
+SUMS = "slice long, docs int, keys binary, doc binary, logs binary, known binary, class_tokens array<long>, class_words array<long>"
 
 
 def count_words(texts: DataFrame, groups: int) -> DataFrame:
@@ -153,14 +175,15 @@ def count_words(texts: DataFrame, groups: int) -> DataFrame:
                 word, doc, first = word[pair], doc[pair], np.flatnonzero(new[pair])
                 marks = _text_marks(ids, bounds)
                 at = np.concatenate([[0], np.searchsorted(word, cuts), [len(word)]])
-                # Groups without words get nothing; the first one always brings the documents' ids.
-                for part in np.append(0, np.flatnonzero(np.diff(at[1:])) + 1).tolist():
+                # Groups without words get nothing; one group, another for each slice, passes the documents' ids on.
+                home = int(mix(np.uint64([number]))[0] % np.uint64(groups))
+                for part in np.union1d(home, np.flatnonzero(np.diff(at))).tolist():
                     low, high = at[part], at[part + 1]
                     heads = first[np.searchsorted(first, low):np.searchsorted(first, high)]
                     yield pd.DataFrame([(
                         part, number, b - a, word[heads].astype("<u8").tobytes(), np.diff(np.append(heads, high)).astype("<u4").tobytes(),
                         doc[low:high].tobytes(), times[low:high].tobytes(), learn[a:b].astype(np.uint8).tobytes(),
-                        np.stack([keys[a:b], marks]).tobytes() if part == 0 else b"")], columns=[c.split()[0] for c in OCCURRENCES.split(", ")])
+                        np.stack([keys[a:b], marks]).tobytes() if part == home else b"")], columns=[c.split()[0] for c in OCCURRENCES.split(", ")])
                 number += 1
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
@@ -173,9 +196,10 @@ def count_words(texts: DataFrame, groups: int) -> DataFrame:
         rows, at = [], 0
         for n, p, d, t, slice_, keys in zip(group["docs"], pairs, docs, times, group["slice"], group["keys"]):
             own, at = np.repeat(place[at:at + len(p)], p), at + len(p)
-            rows.append((slice_, n, keys, np.bincount(d, t * logs[own], n).tobytes(),
-                         np.bincount(d, t * (total[own] > 0), n).astype("<i8").tobytes(), None, None))
-        rows.append((-1, 0, b"", b"", b"", np.bincount(classes, total, CLASSES).astype(int).tolist(),
+            held = np.flatnonzero(np.bincount(d, minlength=n))
+            rows.append((slice_, n, keys, held.astype("<u4").tobytes(), np.bincount(d, t * logs[own], n)[held].tobytes(),
+                         np.bincount(d, t * (total[own] > 0), n)[held].astype("<u4").tobytes(), None, None))
+        rows.append((-1, 0, b"", b"", b"", b"", np.bincount(classes, total, CLASSES).astype(int).tolist(),
                      np.bincount(classes, total > 0, CLASSES).astype(int).tolist()))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in SUMS.split(", ")])
 
@@ -197,7 +221,7 @@ def score_documents(docs: DataFrame, learn_from, key: str = "doc_id", text: str
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("_text")).withColumn("learn", learn_from)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()[0]
     sums = stage(count_words(texts, groups_for(size, GROUP_BYTES)), "word-sums")
-    weights = train(texts.filter("learn"))
+    weights = train(texts.filter("learn"), size)
 
     totals = sums.filter("slice = -1").select(F.posexplode(F.arrays_zip("class_tokens", "class_words")).alias("class", "n"))
     totals = {r["class"]: r for r in totals.groupBy("class").agg(F.sum("n.class_tokens").alias("tokens"), F.sum("n.class_words").alias("words")).collect()}
@@ -206,9 +230,10 @@ def score_documents(docs: DataFrame, learn_from, key: str = "doc_id", text: str
     shares = np.log10(tokens + words + 1)
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
-        add = lambda name, kind: np.sum([np.frombuffer(x, kind) for x in group[name]], axis=0)
+        n, held = group["docs"].iloc[0], np.frombuffer(b"".join(group["doc"]), "<u4")
+        add = lambda name, kind: np.bincount(held, np.frombuffer(b"".join(group[name]), kind), n)
         doc_id, mark = np.frombuffer(max(group["keys"], key=len), "<i8").reshape(2, -1)
-        return pd.DataFrame({"doc_id": doc_id, "mark": mark, "logs": add("logs", "<f8"), "n_known": add("known", "<i8")})
+        return pd.DataFrame({"doc_id": doc_id, "mark": mark, "logs": add("logs", "<f8"), "n_known": add("known", "<u4").astype(np.int64)})
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, reader = shared.value, Reader()
@@ -216,8 +241,8 @@ def score_documents(docs: DataFrame, learn_from, key: str = "doc_id", text: str
             listed = batch["_text"].tolist()
             for a, b in slices(listed, SLICE_CHARS):
                 ids, bounds = reader(listed[a:b])
-                rows, classes = features(ids, bounds), (ids & END).astype(np.int64)
-                logs = np.concatenate([log_classes(own, rows[:, i:i + STEP_WORDS])[np.arange(len(classes[i:i + STEP_WORDS])), classes[i:i + STEP_WORDS]]
+                rows, classes = features(ids, bounds, len(own)), (ids & END).astype(np.int64)
+                logs = np.concatenate([log_classes(own, rows[:, i:i + STEP_WORDS], classes[i:i + STEP_WORDS])
                                        for i in range(0, len(ids), STEP_WORDS)])
                 total = np.add.reduceat(logs.astype(float) / np.log(10) - shares[classes], bounds[:-1])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "mark": _text_marks(ids, bounds),
