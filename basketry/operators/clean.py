@@ -52,16 +52,31 @@ def current_products_full(snapshots: DataFrame) -> DataFrame:
     return _first_per_key(complete, ["product_id"], order)
 
 
-def product_versions(snapshots: DataFrame) -> DataFrame:
-    """Complete loads of every product, each with the time ``valid_until`` the next one replaced it.
+def product_loads(snapshots: DataFrame) -> DataFrame:
+    """Complete loads of every product, one for each time it was loaded.
 
     Of several loads of a product at the same time, the one counts that the
     curated dimension would take.
     """
     complete = snapshots.dropna(subset=["product_id", "product_name", "category", "loaded_at"])
-    versions = _first_per_key(complete, ["product_id", "loaded_at"], [F.col(c).asc_nulls_first() for c in _PRODUCT_TIE])
-    following = F.lead("loaded_at").over(Window.partitionBy("product_id").orderBy("loaded_at"))
-    return versions.withColumn("valid_until", following)
+    return _first_per_key(complete, ["product_id", "loaded_at"], [F.col(c).asc_nulls_first() for c in _PRODUCT_TIE])
+
+
+def product_history(snapshots: DataFrame) -> DataFrame:
+    """Every span of time in which a product kept its name, category and list price.
+
+    ``valid_to`` is the start of the product's next version, null for its
+    last; ``loads`` counts the loads that confirmed the version.  A value that
+    returns later opens a new version.
+    """
+    in_order = Window.partitionBy("product_id").orderBy("loaded_at")
+    told = F.struct("product_name", "category", "price")
+    numbered = (product_loads(snapshots).withColumn("_new", (~told.eqNullSafe(F.lag(told).over(in_order))).cast("int"))
+                .withColumn("_version", F.sum("_new").over(in_order)))
+    spans = numbered.groupBy("product_id", "_version").agg(
+        F.min("loaded_at").alias("valid_from"), F.min(told).alias("_told"), F.count(F.lit(1)).alias("loads"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    return spans.select("product_id", "valid_from", following.alias("valid_to"), "_told.*", "loads")
 
 
 def clean_products(snapshots: DataFrame) -> DataFrame:

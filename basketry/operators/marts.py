@@ -60,15 +60,42 @@ def seller_sales(purchases: DataFrame, sellers: DataFrame) -> DataFrame:
         "seller_id", "name", "total_revenue", "total_sales")
 
 
-def paid_vs_list_price(purchases: DataFrame, versions: DataFrame) -> DataFrame:
+def net_sales(joined: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Revenue per category and month with and without cancelled purchases.
+
+    ``cancelled`` holds distinct ``purchase_id`` values.  A month whose
+    purchases were all cancelled stays, with a net revenue of 0.
+    """
+    marked = joined.join(cancelled.withColumn("_cancelled", F.lit(True)), "purchase_id", "left")
+    gone, price, quantity = F.col("_cancelled").isNotNull(), F.col("price_at_time"), F.col("quantity")
+    return marked.groupBy("category", utc_month(F.col("purchased_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_if(gone).alias("cancelled"),
+        F.coalesce(revenue_sum(price, quantity), F.lit(0.0)).alias("gross_revenue"),
+        F.coalesce(revenue_sum(F.when(~gone, price), quantity), F.lit(0.0)).alias("net_revenue"))
+
+
+def stockout_losses(missed: DataFrame, products: DataFrame) -> DataFrame:
+    """What each product failed to sell for lack of stock, and what is left of it now.
+
+    ``missed``: product_id, quantity, price_at_time and requested_at of each
+    refused purchase.  Stock is null for products that are gone.
+    """
+    losses = missed.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("missed_purchases"), F.sum(F.col("quantity").cast("long")).alias("missed_units"),
+        F.coalesce(revenue_sum(F.col("price_at_time"), F.col("quantity")), F.lit(0.0)).alias("missed_revenue"),
+        F.min("requested_at").alias("first_missed_at"), F.max("requested_at").alias("last_missed_at"))
+    return losses.join(products.select("product_id", F.col("stock_quantity").cast("long").alias("stock_left")), "product_id", "left")
+
+
+def paid_vs_list_price(purchases: DataFrame, history: DataFrame) -> DataFrame:
     """Prices paid and list prices in force at that time, per category and month.
 
-    ``versions`` are the product loads with the time that the next one
-    replaced them, so a purchase meets one version at most.
+    ``history`` has a product's versions without overlap, so a purchase meets
+    one at most, and loads that changed nothing aren't compared.
     """
-    v = versions.select("product_id", "category", "loaded_at", "valid_until", F.col("price").alias("_list"))
-    in_force = ((purchases["product_id"] == v["product_id"]) & (F.col("loaded_at") <= F.col("purchased_at"))
-                & (F.col("valid_until").isNull() | (F.col("purchased_at") < F.col("valid_until"))))
+    v = history.select("product_id", "category", "valid_from", "valid_to", F.col("price").alias("_list"))
+    in_force = ((purchases["product_id"] == v["product_id"]) & (F.col("valid_from") <= F.col("purchased_at"))
+                & (F.col("valid_to").isNull() | (F.col("purchased_at") < F.col("valid_to"))))
     paid = F.col("price_at_time")
     return (purchases.where(paid > 0).join(v, in_force).where(F.col("_list") > 0)
             .groupBy("category", utc_month(F.col("purchased_at")).alias("month"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import clean, enrich, marts, segments, select
+from basketry.operators import clean, enrich, marts, people, segments, select
 from basketry.session import ensure_utc, new_run_dir
 from basketry.sources.tables import Tables
 
@@ -65,7 +65,24 @@ def seller_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def paid_vs_list_price(spark: SparkSession, root: str) -> DataFrame:
     return marts.paid_vs_list_price(clean_purchases(spark, root),
-                                    clean.product_versions(_tables(spark, root).product_snapshots))
+                                    product_history(spark, root))
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Name, category and list price of every product over time."""
+    return clean.product_history(_tables(spark, root).product_snapshots)
+
+
+def net_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per category and month, with and without purchases that the request log cancels."""
+    cancelled = (_tables(spark, root).change_requests.where("entity = 'purchase' AND action = 'delete' AND target_id IS NOT NULL")
+                 .select(F.col("target_id").alias("purchase_id")).distinct())
+    return marts.net_sales(joined_purchases(spark, root), cancelled)
+
+
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every customer record, found by shared email addresses."""
+    return people.merge_customers(_tables(spark, root).customer_exports, new_run_dir(spark, "merge_customers"))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:

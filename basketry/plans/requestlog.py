@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions import ids
-from basketry.operators import events, requestlog
+from basketry.operators import events, marts, requestlog
 from basketry.operators.changes import EARLIEST, LATEST, cancellations
 from basketry.plans.changes import State, stored
 from basketry.session import new_run_dir
@@ -65,7 +65,7 @@ class Replay:
             "sellers": self.write(sellers.where("to_seq IS NULL").select(*schemas.SELLER_COLUMNS), "sellers"),
             "products": self.write(self._products(products, of("product", "replace"), product_lives, stock, new_products), "products"),
             "purchases": self.write(self._purchases(purchases, new_purchases, product_lives), "purchases"),
-            "customer_history": customers, "outcome": outcome,
+            "customer_history": customers, "outcome": outcome, "purchase_outcome": bought, "log": self.log,
             "rejected": self.write(outcome.where("NOT accepted").drop("accepted"), "rejected"),
         }
         result["events"] = self.write(self._events(of, customers, sellers, new_products, new_purchases), "events")
@@ -125,6 +125,18 @@ def rejected_requests(spark: SparkSession, root: str, out: str | None = None) ->
     return Replay(spark, root, out).run()["rejected"]
 
 
+def losses(tables: dict[str, DataFrame]) -> DataFrame:
+    """What products missed for lack of stock, by the tables of a replayed log."""
+    refused = tables["purchase_outcome"].where("reason = 'Not enough stock available'").select("seq", "price_at_time")
+    missed = tables["log"].select("seq", "product_id", "quantity", "requested_at").join(refused, "seq")
+    return marts.stockout_losses(missed, tables["products"])
+
+
+def stockout_losses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Purchases, units and revenue that each product missed because it had run out."""
+    return losses(Replay(spark, root, out).run())
+
+
 def customer_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every version of every customer with all its fields; customer events are written beside it."""
     return Replay(spark, root, out).run()["customer_history"].select(

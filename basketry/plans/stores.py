@@ -178,6 +178,14 @@ def seller_sales(spark: SparkSession, root: str, lake: str | None = None) -> Dat
     return read_back(sales, target)
 
 
+def net_sales(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Reload the mart of sales net of cancellations."""
+    target = f"{_lake(spark, lake, 'net_sales')}/marts/net_sales"
+    sales = batch.net_sales(spark, root)
+    sinks.overwrite_mart(sales, target)
+    return read_back(sales, target)
+
+
 def append_mart(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Append the daily statistics twice, as two daily runs do."""
     lake = _lake(spark, lake, "append_mart")

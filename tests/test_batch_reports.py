@@ -11,7 +11,7 @@ NAMES = ["category_sales", "category_sales_weighted", "join_products", "clean_pr
          "daily_purchase_stats", "monthly_purchase_stats", "latest_version", "filter_products",
          "product_page", "paginate", "filter_purchases", "lookup_by_key", "check_references",
          "load_with_rejects", "purchase_facts", "seller_sales", "customer_cohorts", "rfm_scores",
-         "paid_vs_list_price"]
+         "paid_vs_list_price", "product_history", "net_sales"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

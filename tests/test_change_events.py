@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from basketry.plans import requestlog
 from basketry.plans.requestlog import Replay
 from tests import bruteforce
 
@@ -68,3 +69,22 @@ def test_nothing_names_a_deleted_record(both):
     for entity in ("customer", "seller", "product"):
         gone = deleted.where(f"entity = '{entity}'").selectExpr("target_id AS gone")
         assert out["purchases"].join(gone, out["purchases"][f"{entity}_id"].cast("string") == gone["gone"], "left_semi").count() == 0
+
+
+def test_purchases_missed_for_lack_of_stock(spark, both):
+    out, (refused, _, _), root = both
+    missed = {seq for seq, reason in refused.items() if reason == "Not enough stock available"}
+    want = {}
+    for seq, body, time in bruteforce.duck(root).execute("SELECT seq, body, requested_at FROM change_requests WHERE entity = 'purchase' AND action = 'create'").fetchall():
+        if seq in missed:
+            body = json.loads(body)
+            want.setdefault(body["product_id"], []).append((body["quantity"], body.get("price_at_time"), bruteforce._utc(time)))
+    left = {r["product_id"]: r["stock_quantity"] for r in out["products"].collect()}
+    got = {r["product_id"]: r for r in requestlog.losses(out).collect()}
+    assert got.keys() == want.keys()
+    for product, requests in want.items():
+        row, times = got[product], [t for _, _, t in requests]
+        assert (row["missed_purchases"], row["missed_units"], row["stock_left"]) == (len(requests), sum(q for q, _, _ in requests), left.get(product))
+        assert (bruteforce._utc(row["first_missed_at"]), bruteforce._utc(row["last_missed_at"])) == (min(times), max(times))
+        if all(price for _, price, _ in requests):
+            assert row["missed_revenue"] == pytest.approx(sum(q * price for q, price, _ in requests))
