@@ -86,9 +86,13 @@ def features(ids: np.ndarray, bounds: np.ndarray, table: int) -> np.ndarray:
 
 def _scores(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Score of every class at every position; the greatest is 0."""
-    z = weights[rows[0]] + weights[rows[1]]
-    z += weights[rows[2]]
-    z -= z.max(1, keepdims=True)
+    z = weights.take(rows[0], 0)
+    z += weights.take(rows[1], 0)
+    z += weights.take(rows[2], 0)
+    top = z
+    while top.shape[1] > 1:  # halving CLASSES, a power of two, is faster than max() over short rows
+        top = np.maximum(*np.split(top, 2, 1))
+    z -= top
     return z
 
 
@@ -106,11 +110,18 @@ def update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, classes:
     slope /= slope.sum(1, keepdims=True)
     slope[np.arange(len(classes)), classes] -= 1
     for feature in rows:
-        order = np.argsort(feature, kind="stable")
-        at, first = np.unique(feature[order], return_index=True)
-        total = np.add.reduceat(slope[order], first)
-        squares[at] += total**2
-        weights[at] -= RATE * total / np.sqrt(squares[at] + 1)
+        order = np.argsort(feature)
+        at, first, times = np.unique(feature[order], return_index=True, return_counts=True)
+        total = slope.take(order[first], 0)
+        many = times > 1  # most rows occur once in a step and need no sum
+        if many.any():
+            total[many] = np.add.reduceat(slope.take(order[np.repeat(many, times)], 0), np.cumsum(times[many]) - times[many])
+        rate = squares.take(at, 0)
+        rate += total * total
+        squares[at] = rate
+        total *= RATE
+        total /= np.sqrt(rate + 1)
+        weights[at] -= total
 
 
 def train(texts: DataFrame, size: int) -> np.ndarray:
