@@ -329,6 +329,17 @@ def test_toxicity_is_learned_from_single_words(spark, empty):
     assert toxicity.train(labelled, labelled.filter("toxic = 0")) is None and toxicity.score_documents(empty, None).count() == 0
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    """Made-up toxic words in ten labelled documents each; a part of the documents would hold most of them too rarely."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=8) + [f"bad{i % 600}word"] * (i < 6000)), int(i < 6000)) for i in range(9000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    new = spark.createDataFrame([(i, f"a b c d bad{i}word e f g h" if i < 600 else "a b c d e f g h") for i in range(700)], "doc_id long, text string")
+    scores = by_id(toxicity.score_documents(new, toxicity.train(labelled, labelled.select("doc_id", "toxic"))))
+    found = [scores[i]["score"] >= toxicity.THRESHOLD for i in range(700)]
+    assert sum(found[:600]) >= 590 and not any(found[600:])
+
+
 def test_every_language_gets_a_toxicity_threshold(spark):
     """Made-up toxic words of their own in a frequent and a rare language; both are found in documents not learned from."""
     rng = random.Random(8)
