@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Texts are hashed in slices of about this many bytes (one longer text is a slice of its own).
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 _BASE = 0x9E3779B97F4A7C15

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.llm import (byte_pieces, embedding_forest, language_model, packing, quality, repeats, secrets, shingle_join,
                           suffixes, token_files, tokens, toxicity)
 from basketry.llm.components import components
+from basketry.llm.wordhash import WordHasher
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, part string, _group string"
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -329,6 +331,15 @@ def test_toxicity_is_learned_from_single_words(spark, empty):
     assert toxicity.train(labelled, labelled.filter("toxic = 0")) is None and toxicity.score_documents(empty, None).count() == 0
 
 
+def test_hashing_many_texts_takes_little_memory():
+    texts = ["some words of an ordinary text " * 30] * 5000
+    tracemalloc.start()
+    sets = sum(1 for _ in shingle_join.sets_of(WordHasher(), texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sets == len(texts) and peak < 40 << 20
+
+
 def test_toxicity_is_learned_from_every_labelled_document(spark):
     """Made-up toxic words in ten labelled documents each; a part of the documents would hold most of them too rarely."""
     rng = random.Random(5)
