@@ -6,9 +6,9 @@ document with a smaller id, or further up in the same one.
 Every window of 100 bytes is assigned to its smallest 32-byte hash, so equal
 windows meet in one group, and runs of neighbouring windows share one.  Runs
 with equal text are collapsed first: all but the earliest are repeats whole.
-Where different runs share a hash, or a text repeats inside a run, their texts
-are sorted as suffixes, and windows that begin neighbouring suffixes and are
-equal are repeats of the earliest.  Texts that are too much for one sort, as
+Where different runs share a hash, or a text repeats inside a run, the stretches
+of their texts that recur are sorted as suffixes, and windows that begin
+neighbouring suffixes and are equal are repeats of the earliest.  Texts that are too much for one sort, as
 around a passage that very many documents share, are compared window by window
 over all tasks instead.
 
@@ -141,12 +141,43 @@ def find_runs(texts: DataFrame, groups: int) -> DataFrame:
     return texts.mapInPandas(spread, BLOCK).groupBy("part").applyInPandas(match, FOUND)
 
 
+def recurring_stretches(texts: list[bytes], places: list[tuple[int, int]]) -> dict[bytes, list[tuple[int, int]]]:
+    """The stretches of ``texts`` whose windows seem to occur more than once, each with its places in order.
+
+    Windows are counted by a 64-bit hash: no window that recurs is left out,
+    and one that only shares a hash does no harm.
+    """
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(text) for text in texts])
+    n = len(data) - WINDOW + 1
+    if n < 1:
+        return {}
+    samples, hashes = sample_hashes(data), np.zeros(n, np.uint64)
+    for at in (*range(0, WINDOW - SAMPLE, SAMPLE), WINDOW - SAMPLE):  # together they cover the window
+        hashes = hashes * np.uint64(_ODD) + samples[at:at + n]
+    owner = np.searchsorted(ends, np.arange(n), side="right")
+    inside = np.flatnonzero(np.arange(WINDOW, len(data) + 1) <= ends[owner])
+    order = inside[np.argsort(hashes[inside], kind="stable")]
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(n + 2, bool)
+    again[order[1:][same] + 1] = again[order[:-1][same] + 1] = True
+    edges = np.flatnonzero(again[1:] != again[:-1])
+    found: dict[bytes, set[tuple[int, int]]] = {}
+    for k, start, end in zip(owner[edges[::2]].tolist(), edges[::2].tolist(), edges[1::2].tolist()):
+        first = start - int(ends[k]) + len(texts[k])
+        found.setdefault(texts[k][first:first + end - start + WINDOW - 1], set()).add((places[k][0], places[k][1] + first))
+    return {text: sorted(at) for text, at in found.items()}
+
+
 def repeated_windows(texts: list[bytes], places: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """``(doc, start, windows)`` of all windows that start at a later place than an equal one.
 
-    ``places`` holds the document and start of each text; suffixes never run
-    past a text's end because a symbol of its own class closes it.
+    ``places`` holds the document and start of each text.  Of equal stretches
+    only the earliest is sorted, as the others are repeats whole; suffixes never
+    run past a stretch's end because a symbol of its own class closes it.
     """
+    stretches = recurring_stretches(texts, places)
+    copies = [(doc, start, len(text) - WINDOW + 1) for text, at in stretches.items() for doc, start in at[1:]]
+    texts, places = list(stretches), [at[0] for at in stretches.values()]
     joined, owner = [], []
     for k, text in enumerate(texts):
         joined += text
@@ -174,7 +205,7 @@ def repeated_windows(texts: list[bytes], places: list[tuple[int, int]]) -> list[
             runs[-1] = doc, runs[-1][1], runs[-1][2] + 1
         else:
             runs.append((doc, start, 1))
-    return runs
+    return runs + copies
 
 
 def compare_windows(pieces: DataFrame) -> DataFrame:

@@ -117,6 +117,17 @@ def test_a_passage_of_very_many_documents_is_not_sorted_in_one_task(spark, monke
     assert {i: r["text"] for i, r in by_id(repeats.remove_repeats(docs)).items()} == want
 
 
+def test_only_stretches_that_recur_are_sorted(monkeypatch):
+    rng = random.Random(6)
+    shared, sizes = rng.randbytes(150), []
+    texts = [rng.randbytes(400) + bytes([i]) + shared + bytes([i]) + rng.randbytes(400) for i in range(50)] + [shared[20:140] + rng.randbytes(30)]
+    sort = repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda text: sizes.append(len(text)) or sort(text))
+    found = repeats.repeated_windows(texts, [(i, 7) for i in range(51)])
+    assert sorted(found) == [(i, 408, 51) for i in range(1, 50)] + [(50, 7, 21)]
+    assert sum(sizes) < 300
+
+
 def test_repeated_rows_are_one_document_to_repeats(spark):
     text = "".join(random.Random(2).choices("abcdef ", k=300))
     rows = repeats.digest_remains(spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")).collect()
