@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import inspect
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +25,30 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def lean(work: Callable) -> Callable:
+    """``work`` on batches or on a group that hands the memory it has freed back to the system when it ends.
+
+    Python workers wait for further tasks, and each would keep the most it ever took.
+    """
+    def free() -> None:
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # NumPy's arrays; only glibc has it
+            trim(0)
+
+    @wraps(work)
+    def on_batches(batches):
+        yield from work(batches)
+        free()
+
+    @wraps(work)
+    def on_group(group):
+        result = work(group)
+        free()
+        return result
+
+    return on_batches if inspect.isgeneratorfunction(work) else on_group
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 

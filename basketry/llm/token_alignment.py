@@ -9,7 +9,7 @@ tells which token of one vocabulary stands for which of the other.
 All steps work on Arrow arrays of many texts: token lists are flattened,
 their lengths added up within each document, and the ends joined.  Tokens never
 reach over a space into the next word, so a task encodes a word once and
-remembers its ids while it has room.
+remembers its ids while it has room, in Arrow arrays of a few bytes a word.
 
 Of two tokens that end together, one is the end of the other.  There are
 therefore no more different pairs than the bytes of both vocabularies (about
@@ -32,14 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.secrets import SPLIT
-from basketry.llm.staging import bounded_batches, stage
+from basketry.llm.staging import bounded_batches, lean, stage
 from basketry.llm.tokens import byte_letters
 from basketry.llm.wordhash import slices
 
 ALIGNED = "n_a long, n_b long, groups string, links array<long>, counts array<struct<pair: long, n: long>>"
 
 #: Characters aligned at a time (one longer text is aligned whole), and words that a task remembers.
-SLICE, REMEMBERED = 1 << 20, 150_000
+SLICE, REMEMBERED = 1 << 19, 400_000
 
 #: A space after white space or at the start, and one after anything else, before which every token ends.
 _LOOSE, _BOUNDARY = re.compile(r"(?:^|\s) "), re.compile(r"(?<=\S) ")
@@ -105,28 +105,35 @@ class Aligner:
     def __init__(self, first: str, second: str):
         self._vocabularies = BytePieces(first), SpacePieces(second)
         self._lengths = [pa.array([len(piece) for piece in v.pieces], pa.int64()) for v in self._vocabularies]
+        self._pieces = [pa.array(v.pieces, pa.binary()) for v in self._vocabularies]
         self._names = pa.array(map(str, range(max(len(v.pieces) for v in self._vocabularies))))
-        self._known = {}
-
-    def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
-        """Every word's ids under both vocabularies, and whether both give back its bytes."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for word, *ids in zip(new, *(v.encode(new) for v in self._vocabularies)):
-            data = f" {word}".encode()
-            self._known[word] = *ids, all(b"".join(map(v.pieces.__getitem__, i)) == data for v, i in zip(self._vocabularies, ids))
-        found = [self._known[word] for word in words]
-        return [f[0] for f in found], [f[1] for f in found], np.array([f[2] for f in found], bool)
+        self._known = self._encode(pa.array([], pa.string()))
+
+    def _encode(self, words: pa.Array) -> list[pa.Array]:
+        """The words, their ids under both vocabularies, and whether both give back their bytes."""
+        listed = words.to_pylist()
+        data = pa.array([f" {word}".encode() for word in listed], pa.binary())
+        ids = [pa.array(v.encode(listed), pa.list_(pa.int32())) for v in self._vocabularies]
+        given = [pc.binary_join(pa.ListArray.from_arrays(i.offsets, pieces.take(i.values)), b"") for i, pieces in zip(ids, self._pieces)]
+        return [words, *ids, pc.and_(*(pc.equal(back, data) for back in given))]
+
+    def _look_up(self, words: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+        """Ids and verdicts of all remembered words, and the place of each of ``words`` among them."""
+        if len(self._known[0]) > REMEMBERED:
+            self._known = [column.slice(0, 0) for column in self._known]
+        place, known = pc.index_in(words, self._known[0]), len(self._known[0])
+        new = place.is_null().to_numpy(zero_copy_only=False)
+        self._known = [pa.concat_arrays(columns) for columns in zip(self._known, self._encode(words.filter(pa.array(new))))]
+        return self._known[1:], np.where(new, known + np.cumsum(new) - 1, place.fill_null(0).to_numpy())
 
     def __call__(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of ``ALIGNED``; the first text's row carries the link counts of all."""
         split = [words(text) if text else [] for text in texts]
         text_of = np.repeat(np.arange(len(texts)), list(map(len, split)))
         distinct = pa.array([word for of_text in split for word in of_text], pa.string()).dictionary_encode()
-        *ids, whole = self._encode(distinct.dictionary.to_pylist())
-        number = distinct.indices.to_numpy()
-        broken = np.bincount(text_of[~whole[number]], minlength=len(texts)) > 0
+        (*ids, whole), place = self._look_up(distinct.dictionary)
+        number = place[distinct.indices.to_numpy()]
+        broken = np.bincount(text_of[~whole.to_numpy(zero_copy_only=False)[number]], minlength=len(texts)) > 0
         number, text_of = number[~broken[text_of]], text_of[~broken[text_of]]
 
         a, b = (self._ends(of_words, number, text_of, lengths) for of_words, lengths in zip(ids, self._lengths))
@@ -143,10 +150,10 @@ class Aligner:
                 pa.ListArray.from_arrays(last, pair), pa.ListArray.from_arrays(offsets(np.full(len(texts), len(partial))), partial)]
 
     @staticmethod
-    def _ends(of_words: list[list[int]], number: np.ndarray, text_of: np.ndarray, lengths: pa.Array) -> pa.Table:
+    def _ends(of_words: pa.Array, number: np.ndarray, text_of: np.ndarray, lengths: pa.Array) -> pa.Table:
         """Every token's text, the byte of that text where it ends, its id and its place among all tokens."""
-        tokens = pa.array(of_words, pa.list_(pa.int64())).take(pa.array(number))
-        ids, text = tokens.flatten(), text_of[pc.list_parent_indices(tokens).to_numpy()]
+        tokens = of_words.take(pa.array(number))
+        ids, text = tokens.flatten().cast(pa.int64()), text_of[pc.list_parent_indices(tokens).to_numpy()]
         end = pc.cumulative_sum(lengths.take(ids)).to_numpy()
         before = np.concatenate([[0], end])[np.searchsorted(text, text)]  # bytes of all earlier texts
         return pa.table({"text": text, "end": end - before, "id": ids, "row": np.arange(len(ids))})
@@ -162,6 +169,7 @@ def align_documents(docs: DataFrame, first: str, second: str, key: str = "doc_id
     bounded_batches(docs.sparkSession)
     kept = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("_text"))
 
+    @lean
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
         for batch in batches:
@@ -190,6 +198,7 @@ def rate_links(docs: DataFrame, first: str, second: str, key: str = "doc_id", te
     np.maximum.at(highest, pairs & 0xFFFFFFFF, counts)
     shared = spark.sparkContext.broadcast((pairs, counts, counts == highest[pairs & 0xFFFFFFFF]))
 
+    @lean
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, best = shared.value
         for batch in batches:

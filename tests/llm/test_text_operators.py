@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.llm import (byte_pieces, embedding_forest, language_model, packing, quality, repeats, secrets, shingle_join,
-                          suffixes, token_files, tokens, toxicity)
+                          staging, suffixes, token_files, tokens, toxicity)
 from basketry.llm.components import components
 from basketry.llm.wordhash import WordHasher
 
@@ -117,6 +117,23 @@ def test_a_passage_of_very_many_documents_is_not_sorted_in_one_task(spark, monke
     assert {i: r["text"] for i, r in by_id(repeats.remove_repeats(docs)).items()} == want
 
 
+def test_a_worker_returns_the_memory_of_a_finished_task():
+    def used():
+        with open("/proc/self/smaps_rollup") as file:
+            return int(re.search(r"\nPss_Anon:\s+(\d+)", file.read())[1]) >> 10
+
+    @staging.lean
+    def work(batches):
+        for size in batches:
+            held = [np.ones(size, np.uint8) for _ in range(2000)]  # too small to be mapped one by one
+            last.append(np.ones(size, np.uint8))
+            yield len(held)
+
+    last, before = [], used()
+    assert list(work([50_000])) == [2000]
+    assert used() - before < 30
+
+
 def test_only_stretches_that_recur_are_sorted(monkeypatch):
     rng = random.Random(6)
     shared, sizes = rng.randbytes(150), []

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -68,6 +69,20 @@ def test_links_match_whole_texts_encoded_by_the_libraries(spark, texts):
     assert want[texts.index("a▁b")][:2] == (0, 0) and sum(w[0] for w in want) > 1000
 
 
+def test_remembered_words_take_little_memory():
+    """100,000 made-up words: a few bytes each, not Python objects."""
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(10_000)) for _ in range(10)]
+    aligner = token_alignment.Aligner(*FILES)
+    tracemalloc.start()
+    try:
+        for text in texts:
+            aligner([text])
+        assert tracemalloc.get_traced_memory()[0] < 5_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_an_empty_table_has_no_links(spark):
     assert token_alignment.rate_links(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
     only_empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
