@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.staging import bounded_batches, groups_for, stage
+from basketry.llm.staging import bounded_batches, groups_for, lean, stage
 from basketry.llm.tokens import byte_level_encoder, pack_ids
 
 SEQUENCE_TOKENS = 2048
@@ -76,6 +76,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
     """The pieces of every document, with the CRC-32 of their ids."""
     bounded_batches(docs.sparkSession)
 
+    @lean
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = byte_level_encoder(vocabulary), pack_ids([END_ID])
         for batch in batches:

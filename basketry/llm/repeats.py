@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.staging import bounded_batches, deal, groups_for, small_side, stage
+from basketry.llm.staging import bounded_batches, deal, groups_for, lean, small_side, stage
 from basketry.llm.suffixes import suffix_array
 from basketry.llm.wordhash import _powers, mix, slices
 
@@ -104,6 +104,7 @@ FOUND = "doc_id long, start long, windows long, hub long"
 
 def find_runs(texts: DataFrame, groups: int) -> DataFrame:
     """Runs that repeat an earlier one whole, and those still to compare, with a ``hub`` that they share."""
+    @lean
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = Runs()
         for batch in batches:
@@ -116,6 +117,7 @@ def find_runs(texts: DataFrame, groups: int) -> DataFrame:
             if columns:
                 yield deal(columns[0], groups, dict(zip(("hashes", "marks", "docs", "starts", "windows"), columns)))
 
+    @lean
     def match(group: pd.DataFrame) -> pd.DataFrame:
         least, marks, docs, start, windows = (np.concatenate([np.frombuffer(x, kind) for x in group[name]]) for name, kind in (
             ("hashes", "<u8"), ("marks", "<u8"), ("docs", "<i8"), ("starts", "<u4"), ("windows", "<u4")))
@@ -214,6 +216,7 @@ def compare_windows(pieces: DataFrame) -> DataFrame:
     Only the earliest place of each repeated window is looked up, so no task
     holds all copies of one.
     """
+    @lean
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = ((doc_id, start + i, hashlib.blake2b(piece[i:i + WINDOW], digest_size=16).digest())
@@ -234,6 +237,7 @@ def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     listed = open_runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("hub", "start", "windows"))).alias("runs"))
     listed = small_side(stage(listed, "open-runs"), "size(runs)")
 
+    @lean
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -253,6 +257,7 @@ def compare_runs(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     large = small_side(hubs.filter(F.col("size") > SORT_BYTES).select("hub"))
     total = hubs.filter(F.col("size") <= SORT_BYTES).agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
 
+    @lean
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for _, own in group.sort_values(["hub", "doc_id", "start"]).groupby("hub"):
@@ -305,6 +310,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``docs`` with repeated passages cut from ``text``; characters cut in half at an edge go."""
     _, repeats = removed_spans(docs, key, text)
 
+    @lean
     def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, found in batches:
             yield pd.Series([t if r is None else kept_bytes(t.encode(), r).decode(errors="ignore")
@@ -324,6 +330,7 @@ def digest_remains(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Sizes, removed spans and the SHA-256 of what stays of every document."""
     texts, repeats = removed_spans(docs, key, text)
 
+    @lean
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.staging import bounded_batches
+from basketry.llm.staging import bounded_batches, lean
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -97,6 +97,7 @@ def find_secrets(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     """Counts and spans of every document; ``vocabulary`` is a rank file every node can read."""
     bounded_batches(docs.sparkSession)
 
+    @lean
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = token_counter(vocabulary)
         for batch in batches:
@@ -130,6 +131,7 @@ def redact_secrets(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with secrets replaced in ``text``; all other columns and rows stay."""
     bounded_batches(docs.sparkSession)
 
+    @lean
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count = token_counter(vocabulary)
         for texts in batches:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.components import components
-from basketry.llm.staging import bounded_batches, deal, groups_for, small_side, stage
+from basketry.llm.staging import bounded_batches, deal, groups_for, lean, small_side, stage
 from basketry.llm.wordhash import WordHasher, mix, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -92,6 +92,7 @@ BAND_BITS = 6
 
 def describe(texts: DataFrame) -> DataFrame:
     """Set size of every document and the first document of its batch with the same set."""
+    @lean
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
@@ -112,6 +113,7 @@ def shared_keys(texts: DataFrame, longest: int, groups: int) -> DataFrame:
     """
     starts = bands(longest * 100 // PERCENT + 2)
 
+    @lean
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for batch in batches:
@@ -132,6 +134,7 @@ def shared_keys(texts: DataFrame, longest: int, groups: int) -> DataFrame:
                 keys, docs, levels = map(np.concatenate, (keys, docs, levels))
                 yield deal(keys, groups, {"keys": keys.astype("<u4"), "docs": docs, "level": levels})
 
+    @lean
     def repeated(group: pd.DataFrame) -> pd.DataFrame:
         keys, docs, level = (np.concatenate([np.frombuffer(x, kind) for x in group[name]])
                              for name, kind in (("keys", "<u4"), ("docs", "<i8"), ("level", "<u4")))
@@ -181,6 +184,7 @@ def compare(texts: DataFrame, clusters: DataFrame) -> DataFrame:
         F.col("_blocks") <= 1, F.pmod(F.xxhash64("component"), F.lit(groups_for(total, GROUP_CHARS)))).otherwise(
         F.xxhash64("component", F.least("_own", "_other"), F.greatest("_own", "_other"))))
 
+    @lean
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["component", "doc_id"], ignore_index=True)
         sets, a, b = list(sets_of(WordHasher(), group["_text"].tolist())), [], []

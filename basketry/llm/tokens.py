@@ -8,6 +8,7 @@ kept as little-endian unsigned 32-bit integers, ready to join.
 
 from __future__ import annotations
 
+import gc
 import re
 import struct
 from collections.abc import Callable
@@ -146,3 +147,12 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary file; a worker keeps it, and the words it knows, for its later tasks."""
     return WordEncoder(path)
+
+
+def forget_words() -> None:
+    """Give back the memory of encoders that earlier tasks left in this worker, over 100 MB each."""
+    kept = [encoder for encoder in (byte_level_encoder, word_encoder) if encoder.cache_info().currsize]
+    for encoder in kept:
+        encoder.cache_clear()
+    if kept:
+        gc.collect()  # an encoder and its words refer to each other

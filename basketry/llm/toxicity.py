@@ -28,7 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.staging import bounded_batches, groups_for, small_side, stage
+from basketry.llm.staging import bounded_batches, groups_for, lean, small_side, stage
+from basketry.llm.tokens import forget_words
 from basketry.llm.wordhash import WordHasher, slices
 
 #: Toxic documents that a language needs for a threshold of its own.
@@ -216,7 +217,9 @@ class Reader:
 
 def read_labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> DataFrame:
     """``mark, label, language, words`` of every labelled document, dealt at random; ``mark`` is a hash of the id."""
+    @lean
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()  # learning needs the room
         reader = Reader()
         for batch in batches:
             first = 0
@@ -238,7 +241,9 @@ def fit_round(texts: DataFrame, nets: list[Network], tasks: int) -> None:
     """Fit the networks for one half of the documents, the other half and all of them, each task on its own texts, and average."""
     shared = texts.sparkSession.sparkContext.broadcast(pickle.dumps(nets))
 
+    @lean
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()
         own, held, size = pickle.loads(shared.value), [], 0
         changed, seen = [np.zeros(len(net.weights), bool) for net in own], [0] * len(own)
 
@@ -291,6 +296,7 @@ def set_thresholds(texts: DataFrame, nets: list[Network]) -> None:
     """Thresholds of the last network, from the scores that each half of the documents gets from the other half's network."""
     shared = texts.sparkSession.sparkContext.broadcast(pickle.dumps(nets[:2]))
 
+    @lean
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         halves = pickle.loads(shared.value)
         for batch in batches:
@@ -336,6 +342,7 @@ def toxicity(docs: DataFrame, net: Network | None, text: str = "text") -> Column
     shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(net))
 
     @F.pandas_udf("double")
+    @lean
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own, reader = pickle.loads(shared.value), Reader()
         for batch in batches:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 
@@ -117,6 +118,24 @@ def test_a_passage_of_very_many_documents_is_not_sorted_in_one_task(spark, monke
     assert {i: r["text"] for i, r in by_id(repeats.remove_repeats(docs)).items()} == want
 
 
+def test_learning_frees_the_words_that_earlier_tasks_remembered(spark, monkeypatch):
+    """Run in this process instead of a worker, on made-up documents."""
+    encoder = tokens.byte_level_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder("some made up words")
+    gone, frame = weakref.ref(encoder), type(spark.range(1))
+    del encoder
+
+    def here(df, function, schema):
+        list(function(iter([df.toPandas()])))
+        raise StopIteration
+
+    monkeypatch.setattr(frame, "mapInPandas", here)
+    docs = spark.createDataFrame([(1, "some made up words")], "doc_id long, text string")
+    with pytest.raises(StopIteration):
+        toxicity.read_labelled(docs, docs.selectExpr("doc_id", "1 AS toxic"), "doc_id", "text", "toxic")
+    assert gone() is None
+
+
 def test_a_worker_returns_the_memory_of_a_finished_task():
     def used():
         with open("/proc/self/smaps_rollup") as file:
