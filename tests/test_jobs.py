@@ -159,3 +159,59 @@ def test_empty_customer_table_exports_nothing(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="export-empty-"), "customers")
     assert stores.export_snapshot(empty, target, dt.datetime(2027, 1, 5)) is False
     assert not os.path.exists(target)
+
+
+def test_daily_job_writes_only_the_dates_that_changed(spark, monkeypatch):
+    """New purchases, a changed product and a lost date each renew their own dates of the fact table, and a rerun renews none."""
+    import datetime as dt
+    import glob
+    import shutil
+
+    from basketry import schemas
+    from basketry.operators import clean, enrich
+    from basketry.plans import facts
+
+    root, lake = tempfile.mkdtemp(prefix="growing-"), tempfile.mkdtemp(prefix="daily-")
+
+    def add(name, rows):
+        schema = schemas.TABLES[name]
+        full = [tuple(row.get(c) for c in schema.fieldNames()) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+    def bought(product, day):
+        return {"customer_id": 1, "product_id": product, "seller_id": 1, "quantity": 2, "price_at_time": 3.5,
+                "purchased_at": day and dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc)}
+
+    def loaded(product, price, month):
+        return {"product_id": product, "product_name": product, "category": "Audio", "price": price, "stock_quantity": 1,
+                "loaded_at": dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc)}
+
+    def written():
+        """The days whose files a run of the job replaced; the table has to equal one built from nothing."""
+        def stored():
+            return {(f.split("/day=")[1].split("/")[0], f) for f in glob.glob(f"{lake}/facts/purchases/*/*/*/*.parquet")}
+        before = stored()
+        jobs.run_daily(spark, root, lake)
+        staged, products = (spark.read.schema(schemas.TABLES[t]).parquet(f"{root}/{t}.parquet") for t in ("raw_purchases", "product_snapshots"))
+        want = enrich.purchase_facts(staged.withColumn("purchase_date", F.to_date("purchased_at")), clean.clean_products(products))
+        got = spark.read.schema(want.schema).parquet(f"{lake}/facts/purchases").select(want.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+        return {day for day, _ in stored() - before}
+
+    none = "__HIVE_DEFAULT_PARTITION__"
+    add("raw_purchases", [bought("a", 1), bought("b", 2), bought("a", 3), bought("b", 3), bought("unknown", 4), bought("b", None)])
+    add("product_snapshots", [loaded("a", 1.0, 1), loaded("b", 2.0, 1)])
+    assert written() == {"1", "2", "3", "4", none}
+    assert written() == set()
+    add("raw_purchases", [bought("a", 2), bought("a", 5)])
+    assert written() == {"2", "5"}
+    add("product_snapshots", [loaded("b", 2.5, 2)])
+    assert written() == {"2", "3", none}
+    # As if a run had stopped while it replaced a date.
+    shutil.rmtree(f"{lake}/facts/purchases/year=2026/month=3/day=1")
+    assert written() == {"1"}
+    # With more products than are sent to every executor, both kinds of change at once.
+    monkeypatch.setattr(facts, "SENT_PRODUCTS", 0)
+    add("raw_purchases", [bought("b", 1), bought("a", None)])
+    add("product_snapshots", [loaded("unknown", 9.0, 3), loaded("b", 2.75, 3)])
+    assert written() == {"1", "2", "3", "4", none}
